@@ -1,0 +1,40 @@
+"""Idempotent micro-batch outputs.
+
+Each micro-batch writes its rows into its own folder ``batch_id=<n>`` under
+the output path, replacing that folder.  When Spark replays a batch after a
+failure (the batch was not committed to the query checkpoint), the replay
+rewrites the same folder with the same rows, so nothing is lost or counted
+twice.  Readers see the union of all committed batch folders, with
+``batch_id`` as a column.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return os.path.join(root, f"batch_id={int(batch_id)}")
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own folder, replacing it."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All batch folders under ``root`` as one DataFrame (with ``batch_id``)."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if not _exists(spark, root):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(root)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

@@ -1,0 +1,122 @@
+"""Stateful latest-version tracking of a readings stream.
+
+The stream is grouped by meter-day, ``(meter_id, date of timestamp)``; the
+state of a group holds the latest version of each of that meter's hourly
+readings on that day (at most 24 entries however many copies arrive, so no
+group can grow with the skew of a region or a meter).  For every reading
+whose latest version changes in a micro-batch, the stage emits signed
+*change rows*: ``sign = -1`` with the replaced version (if any) and
+``sign = +1`` with the new one.  Repeats and versions older than the stored
+one emit nothing.
+
+Sums over change rows, weighted by ``sign``, therefore maintain any additive
+aggregate of the latest versions exactly, whatever order rows arrive in.
+
+State is kept without a timeout because corrections may arrive at any time;
+it grows with the number of reporting meter-days.  On large deployments use
+the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk
+with incremental checkpoints.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from gridmetry.functions import calendar as cal
+from gridmetry.schema import READING_COLUMNS, READINGS_SCHEMA
+
+CHANGE_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
+STATE_SCHEMA = T.StructType([T.StructField("versions", T.StringType())])
+
+_VALUE_COLUMNS = [c for c in READING_COLUMNS if c not in ("timestamp", "meter_id", "received_at")]
+
+
+def _micros(s: pd.Series) -> pd.Series:
+    return s.astype("datetime64[us]").astype("int64")
+
+
+def _py(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update one meter-day's latest versions; yield its change rows."""
+    meter_id = key[0]
+    stored: dict[str, list] = {}
+    if state.exists:
+        stored = json.loads(state.get[0])
+    incoming = pd.concat(list(batches), ignore_index=True)
+    incoming = incoming.assign(ts_us=_micros(incoming["timestamp"]), rx_us=_micros(incoming["received_at"]))
+    # Latest arrival per hour within this micro-batch (ties are identical copies).
+    incoming = incoming.sort_values("rx_us", kind="stable").drop_duplicates("ts_us", keep="last")
+    out: list[list] = []
+    for row in incoming.itertuples(index=False):
+        k = str(int(row.ts_us))
+        old = stored.get(k)
+        if old is not None and int(row.rx_us) <= int(old[0]):
+            continue
+        values = [_py(getattr(row, c)) for c in _VALUE_COLUMNS]
+        new = [int(row.rx_us)] + values
+        if old is not None:
+            out.append([int(k), old[0], -1] + old[1:])
+        out.append([int(k), new[0], 1] + values)
+        stored[k] = new
+    if out:
+        state.update((json.dumps(stored, separators=(",", ":")),))
+    yield _to_frame(meter_id, out)
+
+
+def _to_frame(meter_id: str, rows: list[list]) -> pd.DataFrame:
+    cols = ["_ts", "_rx", "sign"] + _VALUE_COLUMNS
+    df = pd.DataFrame(rows, columns=cols)
+    result = pd.DataFrame(
+        {
+            "timestamp": pd.to_datetime(df["_ts"].astype("int64"), unit="us"),
+            "meter_id": pd.Series([meter_id] * len(df), dtype=object),
+            "region": df["region"].astype(object),
+            "consumption_kwh": df["consumption_kwh"].astype("float64"),
+            "solar_generation_kwh": df["solar_generation_kwh"].astype("float64"),
+            "ev_charging_kwh": df["ev_charging_kwh"].astype("float64"),
+            "voltage_v": df["voltage_v"].astype("float64"),
+            "temperature_c": df["temperature_c"].astype("float64"),
+            "fault_flag": df["fault_flag"].astype("Int32"),
+            "received_at": pd.to_datetime(df["_rx"].astype("int64"), unit="us"),
+            "sign": df["sign"].astype("int32"),
+        }
+    )
+    return result
+
+
+def latest_version_changes(stream: DataFrame) -> DataFrame:
+    """Signed change rows of the latest versions of a readings stream.
+
+    The state function is shipped to the Python workers by value, so the
+    job runs whether or not this package is installed on the executors.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    keyed = stream.withColumn("_day", cal.date_of("timestamp"))
+    return keyed.groupBy("meter_id", "_day").applyInPandasWithState(
+        track_latest,
+        outputStructType=CHANGE_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
