@@ -13,6 +13,7 @@ into the report as it stands.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from gridmetry.schema import FLAG_FAULTY, FLAG_GOOD, READING_COLUMNS, READINGS_S
 from gridmetry.streaming.sinks import read_batches, write_batch
 from gridmetry.streaming.versions import latest_version_changes
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class StreamPaths:
@@ -61,6 +64,8 @@ def _run(stream: DataFrame, paths: StreamPaths, handle, available_now: bool = Tr
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    for p in q.recentProgress:
+        log.info("stream batch %s: %s rows, %s", p["batchId"], p["numInputRows"], p["durationMs"])
 
 
 def _signed(c: Column) -> Column:

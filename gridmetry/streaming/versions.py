@@ -1,10 +1,14 @@
 """Stateful latest-version tracking of a readings stream.
 
-The stream is grouped by meter-day, ``(meter_id, date of timestamp)``; the
+The stream is grouped by meter-month, ``(meter_id, month of timestamp)``; the
 state of a group holds the latest version of each of that meter's hourly
-readings on that day (at most 24 entries however many copies arrive, so no
-group can grow with the skew of a region or a meter).  For every reading
-whose latest version changes in a micro-batch, the stage emits signed
+readings in that month (at most 744 entries however many copies arrive, so
+no group can grow with the skew of a region or a meter).  A month rather than
+a day keeps the number of groups, and with it the per-group overhead of the
+Python state function, low when a batch spans many days (replays,
+backfills), while a daily batch still touches one group per meter.
+
+For every reading whose latest version changes in a micro-batch, the stage emits signed
 *change rows*: ``sign = -1`` with the replaced version (if any) and
 ``sign = +1`` with the new one.  Repeats and versions older than the stored
 one emit nothing.
@@ -13,7 +17,7 @@ Sums over change rows, weighted by ``sign``, therefore maintain any additive
 aggregate of the latest versions exactly, whatever order rows arrive in.
 
 State is kept without a timeout because corrections may arrive at any time;
-it grows with the number of reporting meter-days.  On large deployments use
+it grows with the number of reporting meter-months.  On large deployments use
 the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so it lives on local disk
 with incremental checkpoints.
@@ -25,13 +29,14 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gridmetry.functions import calendar as cal
 from gridmetry.schema import READING_COLUMNS, READINGS_SCHEMA
 
 CHANGE_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
@@ -40,69 +45,76 @@ STATE_SCHEMA = T.StructType([T.StructField("versions", T.StringType())])
 _VALUE_COLUMNS = [c for c in READING_COLUMNS if c not in ("timestamp", "meter_id", "received_at")]
 
 
-def _micros(s: pd.Series) -> pd.Series:
-    return s.astype("datetime64[us]").astype("int64")
+def _micros(s: pd.Series) -> np.ndarray:
+    return s.to_numpy(dtype="datetime64[us]").astype("int64")
 
 
-def _py(v):
-    if v is None:
+def _clean(v):
+    """A plain Python value, or None for null / NaN."""
+    if v is None or v is pd.NA:
         return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, float):
+        return None if v != v else v
+    if isinstance(v, np.floating):
+        return None if np.isnan(v) else float(v)
+    if isinstance(v, np.integer):
+        return int(v)
     return v
 
 
 def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one meter-day's latest versions; yield its change rows."""
+    """Update one meter-month's latest versions; yield its change rows."""
     meter_id = key[0]
-    stored: dict[str, list] = {}
-    if state.exists:
-        stored = json.loads(state.get[0])
-    incoming = pd.concat(list(batches), ignore_index=True)
-    incoming = incoming.assign(ts_us=_micros(incoming["timestamp"]), rx_us=_micros(incoming["received_at"]))
+    stored: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
     # Latest arrival per hour within this micro-batch (ties are identical copies).
-    incoming = incoming.sort_values("rx_us", kind="stable").drop_duplicates("ts_us", keep="last")
+    best: dict[int, tuple[int, list]] = {}
+    for chunk in batches:
+        ts = _micros(chunk["timestamp"])
+        rx = _micros(chunk["received_at"])
+        cols = [chunk[c].to_numpy(dtype=object) for c in _VALUE_COLUMNS]
+        for i in range(len(chunk)):
+            t, r = int(ts[i]), int(rx[i])
+            cur = best.get(t)
+            if cur is None or r > cur[0]:
+                best[t] = (r, [_clean(c[i]) for c in cols])
     out: list[list] = []
-    for row in incoming.itertuples(index=False):
-        k = str(int(row.ts_us))
+    for t, (r, values) in best.items():
+        k = str(t)
         old = stored.get(k)
-        if old is not None and int(row.rx_us) <= int(old[0]):
+        if old is not None and r <= old[0]:
             continue
-        values = [_py(getattr(row, c)) for c in _VALUE_COLUMNS]
-        new = [int(row.rx_us)] + values
         if old is not None:
-            out.append([int(k), old[0], -1] + old[1:])
-        out.append([int(k), new[0], 1] + values)
-        stored[k] = new
+            out.append([t, old[0], -1] + old[1:])
+        out.append([t, r, 1] + values)
+        stored[k] = [r] + values
     if out:
         state.update((json.dumps(stored, separators=(",", ":")),))
     yield _to_frame(meter_id, out)
 
 
 def _to_frame(meter_id: str, rows: list[list]) -> pd.DataFrame:
-    cols = ["_ts", "_rx", "sign"] + _VALUE_COLUMNS
-    df = pd.DataFrame(rows, columns=cols)
-    result = pd.DataFrame(
+    cols = list(zip(*rows)) if rows else [()] * (3 + len(_VALUE_COLUMNS))
+    ts, rx, sign = cols[0], cols[1], cols[2]
+    v = dict(zip(_VALUE_COLUMNS, cols[3:]))
+
+    def dbl(name: str) -> np.ndarray:
+        return np.array([np.nan if x is None else x for x in v[name]], dtype="float64")
+
+    return pd.DataFrame(
         {
-            "timestamp": pd.to_datetime(df["_ts"].astype("int64"), unit="us"),
-            "meter_id": pd.Series([meter_id] * len(df), dtype=object),
-            "region": df["region"].astype(object),
-            "consumption_kwh": df["consumption_kwh"].astype("float64"),
-            "solar_generation_kwh": df["solar_generation_kwh"].astype("float64"),
-            "ev_charging_kwh": df["ev_charging_kwh"].astype("float64"),
-            "voltage_v": df["voltage_v"].astype("float64"),
-            "temperature_c": df["temperature_c"].astype("float64"),
-            "fault_flag": df["fault_flag"].astype("Int32"),
-            "received_at": pd.to_datetime(df["_rx"].astype("int64"), unit="us"),
-            "sign": df["sign"].astype("int32"),
+            "timestamp": np.array(ts, dtype="int64").astype("datetime64[us]"),
+            "meter_id": [meter_id] * len(ts),
+            "region": list(v["region"]),
+            "consumption_kwh": dbl("consumption_kwh"),
+            "solar_generation_kwh": dbl("solar_generation_kwh"),
+            "ev_charging_kwh": dbl("ev_charging_kwh"),
+            "voltage_v": dbl("voltage_v"),
+            "temperature_c": dbl("temperature_c"),
+            "fault_flag": pd.array([None if x is None else int(x) for x in v["fault_flag"]], dtype="Int32"),
+            "received_at": np.array(rx, dtype="int64").astype("datetime64[us]"),
+            "sign": np.array(sign, dtype="int32"),
         }
     )
-    return result
 
 
 def latest_version_changes(stream: DataFrame) -> DataFrame:
@@ -112,8 +124,8 @@ def latest_version_changes(stream: DataFrame) -> DataFrame:
     job runs whether or not this package is installed on the executors.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    keyed = stream.withColumn("_day", cal.date_of("timestamp"))
-    return keyed.groupBy("meter_id", "_day").applyInPandasWithState(
+    keyed = stream.withColumn("_month", F.date_trunc("month", F.col("timestamp")))
+    return keyed.groupBy("meter_id", "_month").applyInPandasWithState(
         track_latest,
         outputStructType=CHANGE_SCHEMA,
         stateStructType=STATE_SCHEMA,
