@@ -77,18 +77,37 @@ def daily_rollup(clean: DataFrame, temperature: str = "mean") -> DataFrame:
 
 
 def daily_features(clean: DataFrame, temperature: str = "mean") -> DataFrame:
-    """Daily rollup joined on date with the day's grid peak as the label.
+    """Daily rollup with the day's grid peak as the label.
 
-    Both sides derive from the same (date, hour) partials, which Spark
-    computes once and reuses for both branches of the join.
+    One path, no join: clean readings are reduced to (date, hour) partials,
+    and a single per-day aggregation takes the totals and, as the largest
+    struct (load present, load in cents, -hour), the peak hour's load; so
+    ties go to the earliest hour and a null load ranks last.
     """
     hourly = reports.combine_partials(reports.reading_partials(clean), ["date", "hour"])
-    rollup = daily_rollup(hourly, temperature) if temperature == "mean" else daily_rollup(clean, temperature)
-    grid = hourly.select("date", "hour", exact.rounded_sum("cons_units", 2).alias("total_grid_load_kwh"))
-    peak = reports.peak_demand_per_day(grid).select(
-        "date", F.col("total_grid_load_kwh").alias(LABEL)
+    hourly = hourly.withColumn("_cents", exact.rounded_units("cons_units", 2))
+    peak = F.max(F.struct(F.col("_cents").isNotNull(), F.col("_cents"), -F.col("hour"))).alias("_peak")
+    sums = [F.sum(c).alias(c) for c in ("cons_units", "temp_units", "temp_n")]
+    daily = hourly.groupBy("date").agg(*sums, F.max("cons_max").alias("cons_max"), peak)
+    label = exact.cents_to_double(F.col("_peak._cents")).alias(LABEL)
+    if temperature == "mean":
+        temp = exact.exact_mean("temp_units", "temp_n")
+    elif temperature == "first":
+        first = daily_rollup(clean, "first").select("date", F.col("temperature_c").alias("_first"))
+        daily = daily.join(first, "date")
+        temp = F.col("_first")
+    else:
+        raise ValueError("temperature must be 'mean' or 'first'")
+    return daily.select(
+        "date",
+        exact.rounded_sum("cons_units", 2).alias("total_daily_kwh"),
+        F.col("cons_max").alias("peak_reading_kwh"),
+        temp.alias("temperature_c"),
+        cal.day_of_week("date").alias("day_of_week"),
+        cal.month_of("date").alias("month"),
+        cal.is_weekend("date").alias("is_weekend"),
+        label,
     )
-    return rollup.join(peak, "date", "inner")
 
 
 def _complete(daily: DataFrame, features: list[str]) -> Column:

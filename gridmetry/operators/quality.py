@@ -150,15 +150,14 @@ def late_arrival_report(readings: DataFrame, late_after_hours: float = LATE_AFTE
 def missing_hours(readings: DataFrame) -> DataFrame:
     """Meter-days that reported, but not all 24 hours.
 
-    Distinct hours are counted by grouping (meter, date, hour) first, which
-    Spark partially aggregates before the shuffle.
+    Distinct hours are the set bits of a 24-bit mask OR-ed over the day's
+    rows: one hash aggregation, combined map-side, however many copies a
+    meter sends.
     """
-    hours = readings.select(
-        "meter_id", cal.date_of("timestamp").alias("date"), cal.hour_of("timestamp").alias("hour")
-    ).distinct()
+    bit = F.call_function("shiftleft", F.lit(1), cal.hour_of("timestamp"))
     return (
-        hours.groupBy("meter_id", "date")
-        .agg(F.count("hour").cast("int").alias("distinct_hours"))
+        readings.groupBy("meter_id", cal.date_of("timestamp").alias("date"))
+        .agg(F.bit_count(F.bit_or(bit)).cast("int").alias("distinct_hours"))
         .withColumn("missing_hours", (F.lit(24) - F.col("distinct_hours")).cast("int"))
         .filter(F.col("missing_hours") > 0)
     )

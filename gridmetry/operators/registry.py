@@ -36,14 +36,27 @@ def current_meters(meters: DataFrame) -> DataFrame:
     return latest_versions(meters, key=["meter_id"], order_col="updated_at")
 
 
+def region_spellings(typed: DataFrame, grid_regions: DataFrame, col: str = "region") -> DataFrame:
+    """Map each distinct typed spelling of a region to its canonical name.
+
+    The collated comparison runs on distinct spellings only (a few dozen),
+    because Spark joins collated keys by sort-merge on the key itself, which
+    would funnel every row of a popular region into one task.  Callers then
+    join on the exact spelling, which Spark can broadcast by size.
+    """
+    spellings = typed.select(F.col(col).alias("_typed")).filter(F.col("_typed").isNotNull()).distinct()
+    canon = grid_regions.select(region_match_key("region").alias("_k"), F.col("region").alias("region_canonical"))
+    return spellings.join(canon, region_match_key("_typed") == canon["_k"], "inner").select(
+        "_typed", "region_canonical"
+    )
+
+
 def latest_meter_record(meters: DataFrame, grid_regions: DataFrame) -> DataFrame:
     """Current record of each meter plus ``region_canonical`` from the region
     list (null when the stored region is null or matches no region)."""
     cur = current_meters(meters)
-    canon = grid_regions.select(
-        region_match_key("region").alias("_k"), F.col("region").alias("region_canonical")
-    )
-    joined = cur.join(canon, region_match_key(cur["region"]) == canon["_k"], "left")
+    mapping = region_spellings(meters, grid_regions)
+    joined = cur.join(mapping, cur["region"] == mapping["_typed"], "left")
     return joined.select(*cur.columns, "region_canonical")
 
 
@@ -77,7 +90,8 @@ def meter_validity(meters: DataFrame) -> DataFrame:
     ``updated_at`` (null for the current one).  The window is per meter, and a
     meter has only a handful of versions.
     """
-    versions = latest_versions(meters, key=["meter_id", "updated_at"], order_col="updated_at")
+    attrs = meters.select("meter_id", "updated_at", "has_solar", "has_ev", "contract_kw")
+    versions = latest_versions(attrs, key=["meter_id", "updated_at"], order_col="updated_at")
     w = Window.partitionBy("meter_id").orderBy("updated_at")
     return versions.select(
         "meter_id",
