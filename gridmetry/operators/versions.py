@@ -5,15 +5,16 @@ corrected value is resent later with a later ``received_at``.  The valid
 version of a reading (one meter, one hour) is the one received last; rows tied
 on ``received_at`` are identical copies.
 
-Resolution is a ``groupBy`` on the reading key with ``max_by``.  Spark plans
-it as partial aggregation before the shuffle, so copies that sit in the same
-input partition collapse map-side, and a key never holds more than its few
-versions, whatever the skew of regions or meters.
+Resolution keeps ``row_number() = 1`` over the reading key ordered by
+arrival.  Spark plans that filter as a ``WindowGroupLimit`` on both sides of
+the shuffle, so copies that sit in the same input partition collapse
+map-side, and a key never holds more than its few versions, whatever the
+skew of regions or meters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetry.schema import READING_KEY
@@ -26,11 +27,9 @@ def latest_versions(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``, all columns unchanged."""
     key = key or READING_KEY
-    others = [c for c in readings.columns if c not in key]
-    latest = readings.groupBy(*key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_col)).alias("_v")
-    )
-    return latest.select(*[F.col(c) for c in key], "_v.*").select(*readings.columns)
+    w = Window.partitionBy(*key).orderBy(F.col(order_col).desc())
+    ranked = readings.withColumn("_version", F.row_number().over(w))
+    return ranked.filter(F.col("_version") == 1).drop("_version")
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from gridmetry.operators.quality import invalid_reason, quarantine_readings
 from gridmetry.operators.versions import latest_versions
-from gridmetry.schema import READINGS_SCHEMA
-from gridmetry.sources.sinks import land_readings, read_landed, write_table
+from gridmetry.schema import FLAG_FAULTY, READINGS_SCHEMA
+from gridmetry.sources.sinks import land_readings, write_table
 from gridmetry.sources.tables import check_schema
 
 log = logging.getLogger(__name__)
@@ -58,9 +58,10 @@ def read_raw_readings(spark: SparkSession, source: str | list[str], format: str
 def ingest_readings(raw: DataFrame, out_dir: str) -> IngestResult:
     """Resolve, validate and land ``raw`` under ``out_dir``.
 
-    Writes ``landed/`` (partitioned by date), ``quarantine/`` and ``invalid/``.
+    Writes ``landed/`` (partitioned by date), ``quarantine/`` and ``invalid/``
+    from one persisted resolution of the versions, and counts all three in a
+    single aggregation over it.
     """
-    spark = raw.sparkSession
     landed_path = os.path.join(out_dir, "landed")
     quarantine_path = os.path.join(out_dir, "quarantine")
     invalid_path = os.path.join(out_dir, "invalid")
@@ -68,17 +69,19 @@ def ingest_readings(raw: DataFrame, out_dir: str) -> IngestResult:
     latest = latest_versions(raw).withColumn("reason", invalid_reason())
     latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        land_readings(latest.filter(F.col("reason") == "").drop("reason"), landed_path)
+        valid = latest.filter(F.col("reason") == "").drop("reason")
+        land_readings(valid, landed_path)
         write_table(latest.filter(F.col("reason") != ""), invalid_path)
+        write_table(quarantine_readings(valid), quarantine_path)
+        counts = latest.agg(
+            F.count_if(F.col("reason") != "").alias("invalid"),
+            F.count_if((F.col("reason") == "") & (F.col("fault_flag") == FLAG_FAULTY)).alias("faulty"),
+        ).first()
     finally:
         latest.unpersist()
-    write_table(quarantine_readings(read_landed(spark, landed_path)), quarantine_path)
-
     total = raw.count()
-    faulty = spark.read.parquet(quarantine_path).count()
-    invalid = spark.read.parquet(invalid_path).count()
-    log.info("readings ingest: total=%d faulty=%d invalid=%d", total, faulty, invalid)
-    return IngestResult(landed_path, quarantine_path, invalid_path, total, faulty, invalid)
+    log.info("readings ingest: total=%d faulty=%d invalid=%d", total, counts["faulty"], counts["invalid"])
+    return IngestResult(landed_path, quarantine_path, invalid_path, total, counts["faulty"], counts["invalid"])
 
 
 def readings_ingest(spark: SparkSession, source: str | list[str], out_dir: str, format: str = "parquet") -> IngestResult:
