@@ -203,6 +203,21 @@ def solar_yield_ratio(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.solar_yield_ratio(_clean(spark, table_dir))
 
 
+def peak_share_by_region(spark: SparkSession, table_dir: str) -> DataFrame:
+    return reports.peak_share_by_region(_clean(spark, table_dir))
+
+
+def meter_baseload(spark: SparkSession, table_dir: str) -> DataFrame:
+    return reports.meter_baseload(_clean(spark, table_dir))
+
+
+def region_profile_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly profile pivoted over the canonical regions.  The region list is
+    the fixed 24-row dimension table, so collecting its names is bounded."""
+    regions = sorted(r.region for r in grid_regions_table(spark, table_dir).select("region").collect())
+    return reports.region_profile_pivot(_clean(spark, table_dir), regions)
+
+
 def approx_consumption_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     return sketches.approx_consumption_quantiles(_readings(spark, table_dir))
 

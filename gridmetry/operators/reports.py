@@ -373,3 +373,56 @@ def region_cumulative_consumption(clean: DataFrame) -> DataFrame:
         exact.cents_to_double("cents").alias("total_kwh"),
         exact.cents_to_double("cum").alias("cumulative_kwh"),
     )
+
+
+# ------------------------------------------------------------ grid drivers
+
+# Night hours whose mean consumption is a meter's standing (base) load.
+BASELOAD_HOURS = (1, 2, 3, 4)
+
+
+def peak_share_by_region(clean: DataFrame) -> DataFrame:
+    """At each day's system peak hour: every region's load (2 dp) and its
+    share of the grid load (4 dp, half-up, on the rounded loads).
+
+    Both sides come from one (date, hour, region) aggregation: the grid load
+    is its sum over regions, and the peak hour joins back on (date, hour),
+    one row per day, to the regional rows.
+    """
+    regional = _at_grain(clean, ["date", "hour", "region"]).select(
+        "date", "hour", "region", exact.rounded_units("cons_units", 2).alias("cents")
+    )
+    grid = _at_grain(clean, ["date", "hour"]).select(
+        "date", "hour", exact.rounded_sum("cons_units", 2).alias("total_grid_load_kwh"),
+        exact.rounded_units("cons_units", 2).alias("grid_cents"),
+    )
+    peak = _top_hour(grid, ["date"], "total_grid_load_kwh").select("date", "hour", "grid_cents")
+    j = regional.join(peak, ["date", "hour"], "inner")
+    share = F.expr(
+        "CASE WHEN grid_cents IS NULL OR grid_cents = 0 OR cents IS NULL THEN NULL "
+        "ELSE CAST((2 * cents * 10000 + grid_cents) div (2 * grid_cents) AS DOUBLE) / 10000.0 END"
+    )
+    return j.select(
+        "date", "hour", "region", exact.cents_to_double("cents").alias("region_load_kwh"), share.alias("share_of_peak")
+    )
+
+
+def meter_baseload(clean: DataFrame, hours: tuple[int, ...] = BASELOAD_HOURS) -> DataFrame:
+    """Per meter and month: mean clean consumption in the night hours
+    (01:00-04:59 by default), rounded half-up to 4 dp, a standing-load
+    indicator; with the number of night readings behind it."""
+    night = clean.filter(cal.hour_of("timestamp").isin(*hours))
+    parts = reading_partials(night).withColumn("month", cal.month_of("date"))
+    g = combine_partials(parts, ["meter_id", "month"])
+    return g.select(
+        "meter_id",
+        "month",
+        exact.rounded_mean("cons_units", "cons_n", 4).alias("baseload_kwh"),
+        F.col("cons_n").alias("night_readings"),
+    )
+
+
+def region_profile_pivot(clean: DataFrame, regions: list[str]) -> DataFrame:
+    """The hourly load profile as one column per region in ``regions`` (the
+    canonical region list), one row per hour: the data behind a profile chart."""
+    return profile_by_region(hourly_load_profile(clean), regions)

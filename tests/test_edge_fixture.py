@@ -74,3 +74,23 @@ def test_temperature_modes(spark):
     mean = pm.daily_rollup(clean, "mean").filter("date = DATE'2025-01-03'").first().temperature_c
     first = pm.daily_rollup(clean, "first").filter("date = DATE'2025-01-03'").first().temperature_c
     assert (mean, first) == (3.0, 2.0)
+
+
+def test_region_profile_pivot_round_trips(spark):
+    clean = quality.clean_readings(edge_readings(spark))
+    wide = reports.region_profile_pivot(clean, ["north", "south", "west"])
+    assert wide.columns == ["hour", "north", "south", "west"]
+    back = {
+        (reg, r.hour): r[reg] for r in wide.collect() for reg in ("north", "south", "west") if r[reg] is not None
+    }
+    profile = {(r.region, r.hour): r.avg_consumption_kwh for r in reports.hourly_load_profile(clean).collect()}
+    assert back == profile
+
+
+def test_peak_share_sums_to_one_on_edge_days(spark):
+    clean = quality.clean_readings(edge_readings(spark))
+    rows = reports.peak_share_by_region(clean).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.date, []).append(r.share_of_peak)
+    assert by_day[D3] and abs(sum(by_day[D3]) - 1.0) < 1e-3
