@@ -28,7 +28,7 @@ from gridmetry.operators.quality import LATE_AFTER_HOURS, invalid_reason
 from gridmetry.operators.versions import latest_versions
 from gridmetry.schema import FLAG_FAULTY, FLAG_GOOD, READING_COLUMNS, READINGS_SCHEMA
 from gridmetry.streaming.sinks import read_batches, write_batch
-from gridmetry.streaming.versions import latest_version_changes
+from gridmetry.streaming.versions import KIND_DAY_MAX, KIND_READING, latest_version_changes
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,8 @@ def ingest_stream(spark: SparkSession, source: str, root: str, max_files_per_tri
     changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.filter(F.col("sign") == 1).drop("sign"), paths.output, batch_id)
+        rows = batch.filter((F.col("kind") == KIND_READING) & (F.col("sign") == 1))
+        write_batch(rows.drop("sign", "kind"), paths.output, batch_id)
 
     _run(changes, paths, handle)
 
@@ -137,7 +138,7 @@ def hourly_grid_load_stream(spark: SparkSession, source: str, root: str, max_fil
     changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = batch.filter(F.col("fault_flag") == FLAG_GOOD)
+        clean = batch.filter((F.col("kind") == KIND_READING) & (F.col("fault_flag") == FLAG_GOOD))
         delta = clean.groupBy(cal.date_of("timestamp").alias("date"), cal.hour_of("timestamp").alias("hour")).agg(
             F.sum(_signed(exact.units("consumption_kwh"))).alias("u"),
             F.sum(_signed(_present("consumption_kwh"))).alias("n"),
@@ -183,19 +184,21 @@ def daily_region_summary_stream(
     """Maintain the daily regional summary over latest clean versions.
 
     Sums and counts are maintained as signed deltas.  The largest reading is
-    not additive, so each batch also records signed counts of the clean
-    consumption values per (date, region); the maximum is the largest value
-    whose count is still positive.
+    not additive, so each batch also records signed counts of each meter's
+    largest clean reading per (date, region) (one value per meter-day, not
+    per reading); the maximum is the largest value whose count is still
+    positive.
     """
     paths = StreamPaths.under(root)
-    changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
+    changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger), day_max=True)
     sums_root = os.path.join(paths.output, "sums")
     max_root = os.path.join(paths.output, "values")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = batch.filter(F.col("fault_flag") == FLAG_GOOD).withColumn("date", cal.date_of("timestamp"))
-        clean = clean.persist()
+        good = batch.filter(F.col("fault_flag") == FLAG_GOOD).withColumn("date", cal.date_of("timestamp"))
+        good = good.persist()
         try:
+            clean = good.filter(F.col("kind") == KIND_READING)
             sums = clean.groupBy("date", "region").agg(
                 F.sum(_signed(exact.units("consumption_kwh"))).alias("cu"),
                 F.sum(_signed(_present("consumption_kwh"))).alias("cn"),
@@ -209,14 +212,14 @@ def daily_region_summary_stream(
             )
             write_batch(sums, sums_root, batch_id)
             values = (
-                clean.filter(F.col("consumption_kwh").isNotNull())
+                good.filter(F.col("kind") == KIND_DAY_MAX)
                 .groupBy("date", "region", F.col("consumption_kwh").alias("value"))
                 .agg(F.sum(F.col("sign").cast("long")).alias("count"))
                 .filter(F.col("count") != 0)
             )
             write_batch(values, max_root, batch_id)
         finally:
-            clean.unpersist()
+            good.unpersist()
 
     _run(changes, paths, handle)
 
@@ -270,7 +273,7 @@ def fault_counts_stream(spark: SparkSession, source: str, root: str, max_files_p
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         delta = (
-            batch.filter(F.col("fault_flag") == FLAG_FAULTY)
+            batch.filter((F.col("kind") == KIND_READING) & (F.col("fault_flag") == FLAG_FAULTY))
             .groupBy("meter_id", cal.date_of("timestamp").alias("date"))
             .agg(F.sum(F.col("sign").cast("long")).alias("faulty"))
             .filter(F.col("faulty") != 0)

@@ -16,6 +16,12 @@ one emit nothing.
 Sums over change rows, weighted by ``sign``, therefore maintain any additive
 aggregate of the latest versions exactly, whatever order rows arrive in.
 
+With ``day_max=True`` the stage also emits rows of ``kind = 1``: the change
+of the meter's largest clean consumption per (day, region), as ``-1`` with
+the old maximum and ``+1`` with the new one.  A maximum over meters is then
+the largest value whose signed count is still positive, kept per meter-day
+rather than per reading.
+
 State is kept without a timeout because corrections may arrive at any time;
 it grows with the number of reporting meter-months.  On large deployments use
 the RocksDB state store provider
@@ -25,6 +31,7 @@ with incremental checkpoints.
 
 from __future__ import annotations
 
+import functools
 import json
 import sys
 from collections.abc import Iterator
@@ -39,7 +46,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridmetry.schema import READING_COLUMNS, READINGS_SCHEMA
 
-CHANGE_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("sign", T.IntegerType())])
+CHANGE_SCHEMA = T.StructType(
+    READINGS_SCHEMA.fields + [T.StructField("sign", T.IntegerType()), T.StructField("kind", T.IntegerType())]
+)
+KIND_READING = 0
+KIND_DAY_MAX = 1
+_DAY_US = 86_400_000_000
 STATE_SCHEMA = T.StructType([T.StructField("versions", T.StringType())])
 
 _VALUE_COLUMNS = [c for c in READING_COLUMNS if c not in ("timestamp", "meter_id", "received_at")]
@@ -62,7 +74,22 @@ def _clean(v):
     return v
 
 
-def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _day_maxima(stored: dict[str, list], days: set[int]) -> dict[tuple, float]:
+    """Largest clean consumption per (day, region) among stored versions."""
+    out: dict[tuple, float] = {}
+    cons = 1 + _VALUE_COLUMNS.index("consumption_kwh")
+    flag = 1 + _VALUE_COLUMNS.index("fault_flag")
+    region = 1 + _VALUE_COLUMNS.index("region")
+    for k, v in stored.items():
+        day = int(k) // _DAY_US
+        if day in days and v[flag] == 0 and v[cons] is not None:
+            key = (day, v[region])
+            if key not in out or v[cons] > out[key]:
+                out[key] = v[cons]
+    return out
+
+
+def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, day_max: bool = False) -> Iterator[pd.DataFrame]:
     """Update one meter-month's latest versions; yield its change rows."""
     meter_id = key[0]
     stored: dict[str, list] = json.loads(state.get[0]) if state.exists else {}
@@ -78,24 +105,39 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             if cur is None or r > cur[0]:
                 best[t] = (r, [_clean(c[i]) for c in cols])
     out: list[list] = []
-    for t, (r, values) in best.items():
+    changed = [t for t, (r, _) in best.items() if str(t) not in stored or r > stored[str(t)][0]]
+    days = {t // _DAY_US for t in changed}
+    before = _day_maxima(stored, days) if day_max and days else {}
+    for t in changed:
+        r, values = best[t]
         k = str(t)
         old = stored.get(k)
-        if old is not None and r <= old[0]:
-            continue
         if old is not None:
-            out.append([t, old[0], -1] + old[1:])
-        out.append([t, r, 1] + values)
+            out.append([t, old[0], -1, KIND_READING] + old[1:])
+        out.append([t, r, 1, KIND_READING] + values)
         stored[k] = [r] + values
-    if out:
+    if day_max and days:
+        after = _day_maxima(stored, days)
+        for dkey in set(before) | set(after):
+            b, a = before.get(dkey), after.get(dkey)
+            if a == b:
+                continue
+            for sign, value in ((-1, b), (1, a)):
+                if value is not None:
+                    row = [None] * len(_VALUE_COLUMNS)
+                    row[_VALUE_COLUMNS.index("region")] = dkey[1]
+                    row[_VALUE_COLUMNS.index("consumption_kwh")] = value
+                    row[_VALUE_COLUMNS.index("fault_flag")] = 0
+                    out.append([dkey[0] * _DAY_US, dkey[0] * _DAY_US, sign, KIND_DAY_MAX] + row)
+    if changed:
         state.update((json.dumps(stored, separators=(",", ":")),))
     yield _to_frame(meter_id, out)
 
 
 def _to_frame(meter_id: str, rows: list[list]) -> pd.DataFrame:
-    cols = list(zip(*rows)) if rows else [()] * (3 + len(_VALUE_COLUMNS))
-    ts, rx, sign = cols[0], cols[1], cols[2]
-    v = dict(zip(_VALUE_COLUMNS, cols[3:]))
+    cols = list(zip(*rows)) if rows else [()] * (4 + len(_VALUE_COLUMNS))
+    ts, rx, sign, kind = cols[0], cols[1], cols[2], cols[3]
+    v = dict(zip(_VALUE_COLUMNS, cols[4:]))
 
     def dbl(name: str) -> np.ndarray:
         return np.array([np.nan if x is None else x for x in v[name]], dtype="float64")
@@ -113,11 +155,12 @@ def _to_frame(meter_id: str, rows: list[list]) -> pd.DataFrame:
             "fault_flag": pd.array([None if x is None else int(x) for x in v["fault_flag"]], dtype="Int32"),
             "received_at": np.array(rx, dtype="int64").astype("datetime64[us]"),
             "sign": np.array(sign, dtype="int32"),
+            "kind": np.array(kind, dtype="int32"),
         }
     )
 
 
-def latest_version_changes(stream: DataFrame) -> DataFrame:
+def latest_version_changes(stream: DataFrame, day_max: bool = False) -> DataFrame:
     """Signed change rows of the latest versions of a readings stream.
 
     The state function is shipped to the Python workers by value, so the
@@ -125,8 +168,9 @@ def latest_version_changes(stream: DataFrame) -> DataFrame:
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     keyed = stream.withColumn("_month", F.date_trunc("month", F.col("timestamp")))
+    fn = functools.partial(track_latest, day_max=day_max)
     return keyed.groupBy("meter_id", "_month").applyInPandasWithState(
-        track_latest,
+        fn,
         outputStructType=CHANGE_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
