@@ -16,6 +16,8 @@ from gridmetry.schema import MEASURED_SCHEMA
 
 # Wall-clock timestamps with a space separator and optional microseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# How readings files write them: whole seconds, as meters report on the hour.
+WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def read_readings(
@@ -45,13 +47,16 @@ def read_readings(
     )
 
 
-def write_readings_csv(df: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write readings as headered CSV in the same layout the reader expects."""
+def write_readings_csv(
+    df: DataFrame, path: str, compression: str = "gzip", timestamp_format: str = WRITE_TIMESTAMP_FORMAT
+) -> None:
+    """Write readings as headered CSV in the layout the reader expects; nulls
+    are empty fields."""
     (
         df.write.mode("overwrite")
         .option("header", True)
-        .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampNTZFormat", timestamp_format)
+        .option("timestampFormat", timestamp_format)
         .option("compression", compression)
         .csv(path)
     )
