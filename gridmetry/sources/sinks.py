@@ -7,7 +7,6 @@ is collected to the driver or staged on a local disk.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmetry.functions import calendar as cal
@@ -77,8 +76,3 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
-
-
-def ordered_files(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of a CSV folder tagged with their file name, for order checks."""
-    return spark.read.option("header", True).csv(path).withColumn("_file", F.input_file_name())

@@ -12,21 +12,21 @@ from tests.fixtures import readings
 # (timestamp, meter, region, consumption, flag, received) in arrival files.
 FILES = [
     [
-        ("2025-01-01 10:00:00", "M1", "Ardmere", 1.0, 0, "2025-01-02 01:00:00"),
-        ("2025-01-01 10:00:00", "M2", "Ardmere", 2.0, 0, "2025-01-02 01:00:00"),
-        ("2025-01-01 11:00:00", "M1", "Ardmere", 5.0, 1, "2025-01-02 01:00:00"),
+        ("2025-01-01 10:00:00", "K-101", "Ardmere", 1.0, 0, "2025-01-02 01:00:00"),
+        ("2025-01-01 10:00:00", "K-102", "Ardmere", 2.0, 0, "2025-01-02 01:00:00"),
+        ("2025-01-01 11:00:00", "K-101", "Ardmere", 5.0, 1, "2025-01-02 01:00:00"),
     ],
     [
         # a repeat, and the fault at 11:00 corrected to a good reading
-        ("2025-01-01 10:00:00", "M1", "Ardmere", 1.0, 0, "2025-01-02 01:00:00"),
-        ("2025-01-01 11:00:00", "M1", "Ardmere", 1.5, 0, "2025-01-09 00:00:00"),
-        ("2025-01-02 10:00:00", "M1", None, 4.0, 0, "2025-01-03 01:00:00"),
+        ("2025-01-01 10:00:00", "K-101", "Ardmere", 1.0, 0, "2025-01-02 01:00:00"),
+        ("2025-01-01 11:00:00", "K-101", "Ardmere", 1.5, 0, "2025-01-09 00:00:00"),
+        ("2025-01-02 10:00:00", "K-101", None, 4.0, 0, "2025-01-03 01:00:00"),
     ],
     [
         # an older version arriving after its correction changes nothing
-        ("2025-01-01 11:00:00", "M1", "Ardmere", 7.0, 1, "2025-01-05 00:00:00"),
-        # M2's 10:00 value corrected downwards: the day's peak changes hour
-        ("2025-01-01 10:00:00", "M2", "Ardmere", 0.25, 0, "2025-01-10 00:00:00"),
+        ("2025-01-01 11:00:00", "K-101", "Ardmere", 7.0, 1, "2025-01-05 00:00:00"),
+        # K-102's 10:00 value corrected downwards: the day's peak changes hour
+        ("2025-01-01 10:00:00", "K-102", "Ardmere", 0.25, 0, "2025-01-10 00:00:00"),
     ],
 ]
 
@@ -79,9 +79,9 @@ def test_ingest_stream_lands_latest_valid_versions(spark, scratch):
     jobs.ingest_stream(spark, os.path.join(feed, "*"), root, max_files_per_trigger=1)
     landed = sorted((r.meter_id, str(r.timestamp), r.consumption_kwh) for r in jobs.ingest_landed(spark, root).collect())
     assert landed == [
-        ("M1", "2025-01-01 10:00:00", 1.0),
-        ("M1", "2025-01-01 11:00:00", 1.5),
-        ("M2", "2025-01-01 10:00:00", 0.25),
+        ("K-101", "2025-01-01 10:00:00", 1.0),
+        ("K-101", "2025-01-01 11:00:00", 1.5),
+        ("K-102", "2025-01-01 10:00:00", 0.25),
     ]
     invalid = jobs.ingest_invalid(spark, root).select("reason").collect()
     assert [r.reason for r in invalid] == ["region"]
