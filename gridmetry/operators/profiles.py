@@ -25,22 +25,19 @@ def meter_hour_shape(readings: DataFrame) -> DataFrame:
     """Per meter: 24 columns h0..h23 of mean clean consumption per hour,
     divided by the meter's mean over its hours; readings counted.
 
-    An hour a meter never reported takes the value 1 (the meter's mean), so it
-    pulls the shape toward flat instead of toward zero.
+    Readings are aggregated once to (meter, hour); the pivot and the reading
+    count both come from that small table.  An hour a meter never reported
+    takes the value 1 (the meter's mean), so it pulls the shape toward flat
+    instead of toward zero.
     """
     clean = clean_readings(readings).filter(F.col("consumption_kwh").isNotNull())
-    wide = (
-        clean.select("meter_id", cal.hour_of("timestamp").alias("hour"), "consumption_kwh")
-        .groupBy("meter_id")
-        .pivot("hour", HOURS)
-        .agg(F.avg("consumption_kwh"))
-    )
-    counts = clean.groupBy("meter_id").agg(F.count(F.lit(1)).alias("readings"))
-    cols = [F.col(str(h)) for h in HOURS]
-    present = F.array(*cols)
-    mean = F.aggregate(F.filter(present, lambda x: x.isNotNull()), F.lit(0.0), lambda a, x: a + x) / F.size(
-        F.filter(present, lambda x: x.isNotNull())
+    per_hour = clean.groupBy("meter_id", cal.hour_of("timestamp").alias("hour")).agg(
+        F.avg("consumption_kwh").alias("mean_kwh"), F.count(F.lit(1)).alias("n")
     )
+    wide = per_hour.groupBy("meter_id").pivot("hour", HOURS).agg(F.first("mean_kwh"))
+    counts = per_hour.groupBy("meter_id").agg(F.sum("n").alias("readings"))
+    present = F.filter(F.array(*[F.col(str(h)) for h in HOURS]), lambda x: x.isNotNull())
+    mean = F.aggregate(present, F.lit(0.0), lambda a, x: a + x) / F.size(present)
     shaped = wide.withColumn("_mean", mean).select(
         "meter_id",
         *[
