@@ -126,11 +126,23 @@ def assemble_features(daily: DataFrame, features: list[str] | None = None) -> Da
     )
 
 
-def split_days(daily: DataFrame, train_share: float = 0.8, seed: int = SEED) -> DataFrame:
-    """Add the date's hash ``bucket`` and its ``split``: 'train' or 'test'."""
-    return daily.withColumn("bucket", day_bucket("date", seed)).withColumn(
-        "split", split_of("bucket", train_share)
-    )
+def split_days(daily: DataFrame, train_share: float = 0.8, seed: int = SEED, method: str = "hash") -> DataFrame:
+    """Add the date's hash ``bucket`` and its ``split``: 'train' or 'test'.
+
+    ``method="hash"`` (default) decides by the bucket alone, so the split is
+    the same under any partitioning.  ``method="random"`` uses
+    ``randomSplit`` with ``seed`` over the days in date order in a single
+    partition (one row per day, so the partition stays small); it is
+    reproducible only for the same set of days.
+    """
+    with_bucket = daily.withColumn("bucket", day_bucket("date", seed))
+    if method == "hash":
+        return with_bucket.withColumn("split", split_of("bucket", train_share))
+    if method != "random":
+        raise ValueError("method must be 'hash' or 'random'")
+    ordered = with_bucket.repartition(1).sortWithinPartitions("date")
+    train, test = ordered.randomSplit([train_share, 1.0 - train_share], seed)
+    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
 
 
 @dataclass

@@ -320,10 +320,16 @@ def _region_day_cents(clean: DataFrame) -> DataFrame:
 def daily_totals(clean: DataFrame) -> DataFrame:
     """Per date: the sum of the 2-dp rounded regional totals.
 
-    This can differ from rounding the whole day's sum once; both definitions
-    are kept (see :func:`daily_rollup`).
+    Accepts clean readings (or their partials) or an already built
+    :func:`daily_region_summary`, whose rounded totals are then summed.  This
+    can differ from rounding the whole day's sum once; both definitions are
+    kept (see ``peak_model.daily_rollup``).
     """
-    g = _region_day_cents(clean).groupBy("date").agg(F.sum("cents").alias("cents"))
+    if "total_consumption_kwh" in clean.columns and "cons_units" not in clean.columns:
+        per_region = clean.select("date", F.round(F.col("total_consumption_kwh") * 100).cast("long").alias("cents"))
+    else:
+        per_region = _region_day_cents(clean)
+    g = per_region.groupBy("date").agg(F.sum("cents").alias("cents"))
     return g.select("date", exact.cents_to_double("cents").alias("total_consumption_kwh"))
 
 
