@@ -54,20 +54,40 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _run(stream: DataFrame, paths: StreamPaths, handle, available_now: bool = True) -> None:
-    q = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def _state_partitions(spark: SparkSession, paths: StreamPaths, wanted: int | None) -> int | None:
+    """Partitions of the stream's state on its first start: ``wanted``, or the
+    cluster's default parallelism (its cores) rather than the SQL shuffle
+    default.  A restart keeps the number recorded in its checkpoint."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(paths.checkpoint, "offsets"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path):
+        return None
+    return wanted or spark.sparkContext.defaultParallelism
+
+
+def _start(writer, spark: SparkSession, paths: StreamPaths, state_partitions: int | None) -> None:
+    """Run the query until everything that has arrived is processed."""
+    n = _state_partitions(spark, paths, state_partitions)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if n:
+        spark.conf.set(key, str(n))
+    try:
+        q = writer.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
+    finally:
+        spark.conf.set(key, previous)
     if q.exception() is not None:
         raise q.exception()
     for p in q.recentProgress:
         log.info("stream batch %s: %s rows, %s", p["batchId"], p["numInputRows"], p["durationMs"])
 
 
+def _run(stream: DataFrame, paths: StreamPaths, handle, state_partitions: int | None = None) -> None:
+    _start(stream.writeStream.foreachBatch(handle), stream.sparkSession, paths, state_partitions)
+
+
 def _signed(c: Column) -> Column:
     return F.col("sign").cast("long") * c
 
@@ -312,16 +332,8 @@ def late_arrivals_stream(spark: SparkSession, source: str, root: str, max_files_
     counts = s.groupBy(cal.date_of("received_at").alias("arrival_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")
     )
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda b, i: write_batch(b, paths.output, i))
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, paths.output, i))
+    _start(writer, spark, paths, None)
 
 
 def late_arrivals_result(spark: SparkSession, root: str) -> DataFrame:
