@@ -48,3 +48,16 @@ def test_splits_are_disjoint_and_complete(spark):
         assert s.count() == daily.count()
         assert s.select("date").distinct().count() == daily.count()
         assert set(r.split for r in s.select("split").distinct().collect()) == {"train", "test"}
+
+
+def test_reports_accept_empty_input(spark):
+    empty = quality.clean_readings(_readings(spark)).limit(0)
+    builders = [
+        reports.daily_region_summary, reports.hourly_load_profile, reports.hourly_grid_load,
+        reports.daily_totals, reports.load_factor, reports.consumption_rollup,
+        reports.monthly_region_summary, reports.meter_daily_load, reports.region_peak_per_day,
+        reports.day_over_day_change, reports.rolling_region_7d, reports.peak_share_by_region,
+        pm.daily_features,
+    ]
+    for build in builders:
+        assert build(empty).count() == 0, build.__name__
