@@ -8,8 +8,14 @@
    partitioned by date, replacing the previous copy.
 4. Landed rows flagged faulty are also written to the *quarantine* table.
 
-Superseded versions and gateway repeats appear in no output.  The resolved
-versions are persisted once so the landed and invalid writes share one
+Superseded versions and gateway repeats appear in no output.
+
+One shuffle does all the work: rows are range-partitioned by
+``(date, meter_id)``, which both groups every reading's versions for the
+de-duplication window (keyed by date, meter and hour) and leaves each task
+with a contiguous span of dates, so the date-partitioned write needs no
+second shuffle and each task writes few files.  The resolved versions are
+persisted once so the landed, invalid and quarantine writes share that
 shuffle; if an executor is lost, Spark recomputes the lost blocks from the
 raw files.
 """
@@ -26,7 +32,8 @@ from pyspark.sql import functions as F
 
 from gridmetry.operators.quality import invalid_reason, quarantine_readings
 from gridmetry.operators.versions import latest_versions
-from gridmetry.schema import FLAG_FAULTY, READINGS_SCHEMA
+from gridmetry.functions import calendar as cal
+from gridmetry.schema import FLAG_FAULTY, READING_COLUMNS, READINGS_SCHEMA
 from gridmetry.sources.sinks import land_readings, write_table
 from gridmetry.sources.tables import check_schema
 
@@ -55,6 +62,13 @@ def read_raw_readings(spark: SparkSession, source: str | list[str], format: str
     return check_schema(raw, READINGS_SCHEMA, "readings")
 
 
+def resolve_by_date(raw: DataFrame) -> DataFrame:
+    """Latest version of each reading, with ``date``, range-partitioned by
+    (date, meter_id)."""
+    dated = raw.withColumn("date", cal.date_of("timestamp")).repartitionByRange("date", "meter_id")
+    return latest_versions(dated, key=["date", "meter_id", "timestamp"]).select(*READING_COLUMNS, "date")
+
+
 def ingest_readings(raw: DataFrame, out_dir: str) -> IngestResult:
     """Resolve, validate and land ``raw`` under ``out_dir``.
 
@@ -66,13 +80,13 @@ def ingest_readings(raw: DataFrame, out_dir: str) -> IngestResult:
     quarantine_path = os.path.join(out_dir, "quarantine")
     invalid_path = os.path.join(out_dir, "invalid")
 
-    latest = latest_versions(raw).withColumn("reason", invalid_reason())
+    latest = resolve_by_date(raw).withColumn("reason", invalid_reason())
     latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = latest.filter(F.col("reason") == "").drop("reason")
-        land_readings(valid, landed_path)
-        write_table(latest.filter(F.col("reason") != ""), invalid_path)
-        write_table(quarantine_readings(valid), quarantine_path)
+        land_readings(valid, landed_path, rebalance=False)
+        write_table(latest.filter(F.col("reason") != "").drop("date"), invalid_path)
+        write_table(quarantine_readings(valid).drop("date"), quarantine_path)
         counts = latest.agg(
             F.count_if(F.col("reason") != "").alias("invalid"),
             F.count_if((F.col("reason") == "") & (F.col("fault_flag") == FLAG_FAULTY)).alias("faulty"),

@@ -2,7 +2,9 @@
 
 Only the date partitions the batch touches are read and rewritten (dynamic
 partition overwrite); the semi-join on the partition column lets Spark prune
-every other date.  The merged partitions are checkpointed before the
+every other date.  Range-partitioning by (date, meter_id) groups each
+reading's versions and leaves every task a contiguous span of dates, so the
+merge takes one shuffle and writes few files per date.  The merged partitions are checkpointed before the
 overwrite, because the job replaces the very folders it reads.  Merging is
 idempotent: applying the same batch again leaves the table unchanged.
 """
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetry.functions import calendar as cal
-from gridmetry.operators.versions import upsert_readings
+from gridmetry.operators.versions import latest_versions
 from gridmetry.schema import READING_COLUMNS
 from gridmetry.session import cut_lineage
 from gridmetry.sources.sinks import LANDED_SCHEMA, read_landed
@@ -24,7 +26,8 @@ def upsert_into_landed(spark: SparkSession, table_path: str, batch: DataFrame) -
     batch = batch.select(*READING_COLUMNS).withColumn("date", cal.date_of("timestamp"))
     dates = batch.select("date").distinct()
     current = read_landed(spark, table_path).join(dates, "date", "left_semi")
-    merged = upsert_readings(current.select(*batch.columns), batch)
+    both = current.select(*batch.columns).unionByName(batch).repartitionByRange("date", "meter_id")
+    merged = latest_versions(both, key=["date", "meter_id", "timestamp"])
     merged = cut_lineage(merged.select(*[f.name for f in LANDED_SCHEMA.fields]))
     (
         merged.write.mode("overwrite")

@@ -16,7 +16,11 @@ LANDED_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("date", T.D
 
 
 def land_readings(
-    readings: DataFrame, path: str, format: str = "parquet", max_records_per_file: int = 5_000_000
+    readings: DataFrame,
+    path: str,
+    format: str = "parquet",
+    max_records_per_file: int = 5_000_000,
+    rebalance: bool = True,
 ) -> None:
     """Write readings partitioned by ``date`` (of ``timestamp``), replacing the
     previous copy.
@@ -25,12 +29,14 @@ def land_readings(
     large date into several tasks and merges small dates into one, so each
     task writes few, well-sized files into few date folders, instead of every
     task writing a file into every date.  A filter on ``date`` when reading
-    back prunes whole folders.
+    back prunes whole folders.  Pass ``rebalance=False`` when the rows are
+    already range-partitioned by date, as ingestion leaves them.
     """
     out = readings if "date" in readings.columns else readings.withColumn("date", cal.date_of("timestamp"))
+    if rebalance:
+        out = out.hint("rebalance", "date")
     (
-        out.hint("rebalance", "date")
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("date")
         .format(format)
