@@ -98,40 +98,42 @@ def _present(c: str) -> Column:
 
 # ------------------------------------------------------------------ ingest
 
-VERSION_SCHEMA = READINGS_SCHEMA
+VERSION_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Upsert arriving readings by (meter_id, timestamp), latest arrival winning.
 
-    Every strictly newer version is appended to the version log; the landed,
-    quarantine and invalid views resolve the log to the latest version per
-    key (merge on read).
+    Every strictly newer version is appended to the version log, partitioned
+    by date inside each batch folder; the landed, quarantine and invalid
+    views resolve the log to the latest version per key (merge on read),
+    and a filter on ``date`` prunes the log to those dates.
     """
     paths = StreamPaths.under(root)
     changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter((F.col("kind") == KIND_READING) & (F.col("sign") == 1))
-        write_batch(rows.drop("sign", "kind"), paths.output, batch_id)
+        rows = rows.drop("sign", "kind").withColumn("date", cal.date_of("timestamp"))
+        write_batch(rows, paths.output, batch_id, partition_by=["date"])
 
     _run(changes, paths, handle)
 
 
 def _latest_logged(spark: SparkSession, root: str) -> DataFrame:
     log = read_batches(spark, StreamPaths.under(root).output, VERSION_SCHEMA).drop("batch_id")
-    return latest_versions(log).withColumn("reason", invalid_reason())
+    return latest_versions(log, key=["date", "meter_id", "timestamp"]).withColumn("reason", invalid_reason())
 
 
 def ingest_landed(spark: SparkSession, root: str) -> DataFrame:
     """Landed readings: latest versions that pass validation, with ``date``."""
     latest = _latest_logged(spark, root)
-    return latest.filter(F.col("reason") == "").select(*READING_COLUMNS, cal.date_of("timestamp").alias("date"))
+    return latest.filter(F.col("reason") == "").select(*READING_COLUMNS, "date")
 
 
 def ingest_invalid(spark: SparkSession, root: str) -> DataFrame:
     """Latest versions that fail validation, with the reason."""
-    return _latest_logged(spark, root).filter(F.col("reason") != "")
+    return _latest_logged(spark, root).filter(F.col("reason") != "").drop("date")
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:

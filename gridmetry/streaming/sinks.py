@@ -20,9 +20,12 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={int(batch_id)}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to its own folder, replacing it."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
