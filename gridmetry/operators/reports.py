@@ -32,7 +32,8 @@ PARTIAL_COLUMNS = _SUMS + _MAXES
 
 
 def _present(c: str) -> Column:
-    return F.when(F.col(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    """1 when the measure has a value that enters the sums, else 0."""
+    return F.when(exact.units(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
 def reading_partials(clean: DataFrame) -> DataFrame:
