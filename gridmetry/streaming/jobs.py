@@ -99,30 +99,29 @@ def _present(c: str) -> Column:
 
 # ------------------------------------------------------------------ ingest
 
-VERSION_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())])
+VERSION_SCHEMA = READINGS_SCHEMA
 
 
 def ingest_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Upsert arriving readings by (meter_id, timestamp), latest arrival winning.
 
-    Every strictly newer version is appended to the version log, partitioned
-    by date inside each batch folder; the landed, quarantine and invalid
-    views resolve the log to the latest version per key (merge on read),
-    and a filter on ``date`` prunes the log to those dates.
+    Every strictly newer version is appended to the version log, one folder
+    per micro-batch; the landed, quarantine and invalid views resolve the log
+    to the latest version per key (merge on read).
     """
     paths = StreamPaths.under(root)
     changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter((F.col("kind") == KIND_READING) & (F.col("sign") == 1))
-        rows = rows.drop("sign", "kind").withColumn("date", cal.date_of("timestamp"))
-        write_batch(rows, paths.output, batch_id, partition_by=["date"])
+        write_batch(rows.drop("sign", "kind"), paths.output, batch_id)
 
     _run(changes, paths, handle)
 
 
 def _latest_logged(spark: SparkSession, root: str) -> DataFrame:
     log = read_batches(spark, StreamPaths.under(root).output, VERSION_SCHEMA).drop("batch_id")
+    log = log.withColumn("date", cal.date_of("timestamp"))
     return latest_versions(log, key=["date", "meter_id", "timestamp"]).withColumn("reason", invalid_reason())
 
 
