@@ -111,3 +111,21 @@ def test_peak_plan_limits_window_groups(spark):
     peaks = reports.peak_demand_per_day(reports.hourly_grid_load(quality.clean_readings(r)))
     peaks.collect()
     assert "WindowGroupLimit" in _plan(peaks)
+
+
+def test_ingest_resolution_takes_one_shuffle(spark):
+    from gridmetry.plans.ingest import resolve_by_date
+
+    r = readings_table(spark, os.path.join(data_root(), "sf0.001"))
+    plan = _plan(resolve_by_date(r))
+    assert plan.count("Exchange") == 1
+    assert "rangepartitioning(date" in plan
+
+
+def test_daily_model_table_scans_readings_once(spark):
+    from gridmetry.operators import peak_model as pm
+
+    r = readings_table(spark, os.path.join(data_root(), "sf0.001"))
+    plan = _plan(pm.daily_features(quality.clean_readings(r)))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
