@@ -25,27 +25,30 @@ def meter_hour_shape(readings: DataFrame) -> DataFrame:
     """Per meter: 24 columns h0..h23 of mean clean consumption per hour,
     divided by the meter's mean over its hours; readings counted.
 
-    Readings are aggregated once to (meter, hour); the pivot and the reading
-    count both come from that small table.  An hour a meter never reported
-    takes the value 1 (the meter's mean), so it pulls the shape toward flat
-    instead of toward zero.
+    Readings are aggregated once to (meter, hour); each meter then gathers
+    its at most 24 hourly means into a map, so one scan and no pivot or
+    second pass is needed.  An hour a meter never reported takes the value 1
+    (the meter's mean), so it pulls the shape toward flat instead of toward
+    zero.
     """
     clean = clean_readings(readings).filter(F.col("consumption_kwh").isNotNull())
     per_hour = clean.groupBy("meter_id", cal.hour_of("timestamp").alias("hour")).agg(
         F.avg("consumption_kwh").alias("mean_kwh"), F.count(F.lit(1)).alias("n")
     )
-    wide = per_hour.groupBy("meter_id").pivot("hour", HOURS).agg(F.first("mean_kwh"))
-    counts = per_hour.groupBy("meter_id").agg(F.sum("n").alias("readings"))
-    present = F.filter(F.array(*[F.col(str(h)) for h in HOURS]), lambda x: x.isNotNull())
+    per_meter = per_hour.groupBy("meter_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", "mean_kwh"))).alias("by_hour"),
+        F.sum("n").alias("readings"),
+    )
+    present = F.map_values("by_hour")
     mean = F.aggregate(present, F.lit(0.0), lambda a, x: a + x) / F.size(present)
-    shaped = wide.withColumn("_mean", mean).select(
+    return per_meter.withColumn("_mean", mean).select(
         "meter_id",
         *[
-            F.coalesce(F.try_divide(F.col(str(h)), F.col("_mean")), F.lit(1.0)).alias(f"h{h}")
+            F.coalesce(F.try_divide(F.element_at("by_hour", F.lit(h)), F.col("_mean")), F.lit(1.0)).alias(f"h{h}")
             for h in HOURS
         ],
+        "readings",
     )
-    return shaped.join(counts, "meter_id")
 
 
 def meter_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:

@@ -392,24 +392,30 @@ def peak_share_by_region(clean: DataFrame) -> DataFrame:
     """At each day's system peak hour: every region's load (2 dp) and its
     share of the grid load (4 dp, half-up, on the rounded loads).
 
-    Both sides come from one (date, hour, region) aggregation: the grid load
-    is its sum over regions, and the peak hour joins back on (date, hour),
-    one row per day, to the regional rows.
+    One aggregation to (date, hour, region), then one window per date (at
+    most 24 hours times the regions): the hour's grid load is the sum over
+    rows of the same hour, and the peak hour is the largest struct
+    (load present, load in cents, -hour), so ties go to the earliest hour.
+    No join, one scan.
     """
-    regional = _at_grain(clean, ["date", "hour", "region"]).select(
-        "date", "hour", "region", exact.rounded_units("cons_units", 2).alias("cents")
+    parts = _at_grain(clean, ["date", "hour", "region"]).select("date", "hour", "region", "cons_units")
+    same_hour = Window.partitionBy("date").orderBy("hour").rangeBetween(0, 0)
+    day = Window.partitionBy("date")
+    g = parts.withColumn("grid_units", F.sum("cons_units").over(same_hour))
+    g = g.withColumn("grid_cents", exact.rounded_units("grid_units", 2)).withColumn(
+        "cents", exact.rounded_units("cons_units", 2)
     )
-    grid = _at_grain(clean, ["date", "hour"]).select(
-        "date", "hour", exact.rounded_sum("cons_units", 2).alias("total_grid_load_kwh"),
-        exact.rounded_units("cons_units", 2).alias("grid_cents"),
+    peak = F.struct(
+        F.col("grid_cents").isNotNull().alias("present"),
+        F.col("grid_cents").alias("cents"),
+        (-F.col("hour")).alias("neg_hour"),
     )
-    peak = _top_hour(grid, ["date"], "total_grid_load_kwh").select("date", "hour", "grid_cents")
-    j = regional.join(peak, ["date", "hour"], "inner")
+    g = g.withColumn("_peak", F.max(peak).over(day)).filter(F.col("hour") == -F.col("_peak.neg_hour"))
     share = F.expr(
         "CASE WHEN grid_cents IS NULL OR grid_cents = 0 OR cents IS NULL THEN NULL "
         "ELSE CAST((2 * cents * 10000 + grid_cents) div (2 * grid_cents) AS DOUBLE) / 10000.0 END"
     )
-    return j.select(
+    return g.select(
         "date", "hour", "region", exact.cents_to_double("cents").alias("region_load_kwh"), share.alias("share_of_peak")
     )
 
