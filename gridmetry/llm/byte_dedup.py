@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmetry.llm.repeats import Exchange, by_doc, covered, grams, in_company, intervals, mix, repeated_grams, runs_of, spread
+from gridmetry.llm.suffixes import suffix_order
 
 LENGTH, GRAM = 200, 64
+#: Bytes whose suffixes are sorted together.
+SHARD = 2 << 20
 #: A random value for each byte.
 SYMBOLS = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 #: How a run fares once whole runs are compared: its windows are unknown yet, or
@@ -23,6 +26,44 @@ def _symbols(text: str) -> np.ndarray:
     return SYMBOLS[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
 
 
+def repeated_windows(values: np.ndarray, first: np.ndarray, runs: np.ndarray, length: int) -> np.ndarray:
+    """Which windows of the runs, in turn, are alike another one.
+
+    ``runs`` are in order of their gram, and the bytes under each begin at
+    ``first`` in ``values``.  They are dealt into shards of SHARD bytes, and each
+    shard's suffixes sorted.  Runs of one gram mostly share a shard.  Where they
+    don't, the shards' sorted windows are merged: each shard looks its own up,
+    by binary search, among those that other shards have too.
+    """
+    size = runs["n"].astype(np.int64) + length - 1
+    shard = (np.cumsum(size) - size) // SHARD
+    if len(runs):
+        # A gram's runs go where its first one goes, unless they fill a shard.
+        begins = np.flatnonzero(np.concatenate([[True], runs["gram"][1:] != runs["gram"][:-1]]))
+        group = np.repeat(np.arange(len(begins)), np.diff(begins, append=len(runs)))
+        small = np.add.reduceat(size, begins) <= SHARD
+        shard = np.where(small[group], shard[begins][group], shard)
+    found, kept = [], []
+    for part in np.split(np.arange(len(runs)), np.flatnonzero(np.diff(shard)) + 1):
+        if not len(part):
+            continue
+        text = np.concatenate([values[a : a + n] for a, n in zip(first[part].tolist(), size[part].tolist(), strict=True)])
+        at = runs[part].copy()
+        at["at"] = np.cumsum(size[part]) - size[part]
+        starts = spread(at)
+        _, rank = suffix_order(text, length)
+        found.append(in_company(rank[starts]))
+        shared = not small[group[part]].all()
+        kept.append(grams(SYMBOLS[text], length)[starts] if shared else np.empty(0, np.uint64))
+    distinct = np.sort(np.concatenate([np.empty(0, np.uint64), *map(np.unique, kept)]))
+    common = np.unique(distinct[1:][distinct[1:] == distinct[:-1]])
+    for repeated, windows in zip(found, kept, strict=True):
+        if len(windows) and len(common):
+            near = np.minimum(np.searchsorted(common, windows), len(common) - 1)
+            repeated |= common[near] == windows
+    return np.concatenate([np.empty(0, bool), *found])
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers.
 
@@ -60,32 +101,29 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         fate[~in_company(content)] = UNKNOWN
         return runs, np.arange(len(runs)), fate
 
-    def windows(ids: list, texts: pa.ChunkedArray, runs: np.ndarray, extra: bytes) -> tuple:
-        """Window hashes of the runs that need or give them, after the run's fate."""
+    def contents(ids: list, texts: pa.ChunkedArray, runs: np.ndarray, extra: bytes) -> tuple:
+        """Each run's fate, then the bytes under its windows if they are needed."""
         fate = np.frombuffer(extra, np.uint8)
-        size = np.where(fate == SILENT, 1, runs["n"].astype(np.int64) + 1)
+        size = np.where(fate == SILENT, 1, runs["n"].astype(np.int64) + length)
         first = np.cumsum(size) - size
-        out = np.empty(size.sum(), np.uint64)
+        out = np.empty(size.sum(), np.uint8)
         out[first] = fate
         for doc, of in by_doc(runs):
-            of = of[fate[of] != SILENT]
-            if len(of):
-                w, r = grams(_symbols(texts[doc].as_py()), length), runs[of]
-                n = r["n"].astype(np.int64)
-                to = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first[of] + 1, n)
-                out[to] = w[spread(r)]
+            raw = np.frombuffer(texts[doc].as_py().encode("utf-8", "surrogatepass"), np.uint8)
+            for i in of[fate[of] != SILENT].tolist():
+                at = runs["at"][i]
+                out[first[i] + 1 : first[i] + size[i]] = raw[at : at + size[i] - 1]
         return runs, out, size
 
-    def compare_windows(runs: np.ndarray, extra: bytes) -> tuple:
-        values = np.frombuffer(extra, np.uint64)
+    def compare_contents(runs: np.ndarray, extra: bytes) -> tuple:
+        values = np.frombuffer(extra, np.uint8)
         fate, first, at = np.empty(len(runs), np.uint8), np.empty(len(runs), np.int64), 0
         for i, n in enumerate(runs["n"].tolist()):
-            first[i], fate[i] = at, values[at]
-            at += 1 if fate[i] == SILENT else n + 1
+            first[i], fate[i] = at + 1, values[at]
+            at += 1 if fate[i] == SILENT else n + length
         give = np.flatnonzero(fate != SILENT)
-        heads = np.zeros(len(values), bool)
-        heads[first] = True
-        repeated = in_company(values[~heads])
+        give = give[np.argsort(runs["gram"][give], kind="stable")]
+        repeated = repeated_windows(values, first[give], runs[give], length)
         repeated |= np.repeat(fate[give] == SPEAKS, runs["n"][give])
         numbered = runs[give].copy()
         numbered["gram"] = give
@@ -107,5 +145,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
 
     runs = texts.meet(texts.send(scan), repeated_grams)
     runs = texts.meet(texts.answer(runs, whole_runs), compare_runs)
-    runs = texts.meet(texts.answer(runs, windows), compare_windows)
+    runs = texts.meet(texts.answer(runs, contents), compare_contents)
     return texts.finish(runs, cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -50,8 +50,9 @@ class DomainModel:
         chosen = known.where("false")
         for k in range(self.size):
             chosen = chosen.unionByName(known.where(F.col("_class") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
-        sample = docs.select("doc_id", _words("text").alias("_words")).join(F.broadcast(cut_lineage(chosen)), "doc_id")
-        sample = cut_lineage(self.hashed.transform(sample.select("_class", "_words")).select("_class", "_features"))
+        sample = docs.select("doc_id", "text").join(F.broadcast(cut_lineage(chosen)), "doc_id")
+        sample = self.hashed.transform(sample.select("_class", _words("text").alias("_words")))
+        sample = cut_lineage(sample.select("_class", "_features"))
         sizes = dict(sample.groupBy("_class").count().collect())
         total = sum(sizes.values())
         self.even = [sizes.get(float(k), 0) / total if total else 1 / self.size for k in range(self.size)]
