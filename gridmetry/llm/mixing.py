@@ -124,11 +124,15 @@ def rate(steps: list[list[float]]) -> Column:
     """The rate of a row with ``tokens`` and ``posterior`` after all steps."""
     path = F.array(*[F.array(*map(F.lit, s)) for s in steps]).cast("array<array<double>>")
 
-    def move(now: Column, pull: Column) -> Column:
-        push = F.aggregate(F.zip_with("posterior", pull, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)
-        return F.greatest(F.lit(0.0), now - push * F.col("tokens"))
+    def of(member: Column) -> Column:
+        def move(now: Column, pull: Column) -> Column:
+            push = F.aggregate(F.zip_with(member["posterior"], pull, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)
+            return F.greatest(F.lit(0.0), now - push * member["tokens"])
 
-    return F.aggregate(path, F.lit(1.0), move)
+        return F.aggregate(path, F.lit(1.0), move)
+
+    # As the argument of a function, a posterior is worked out once, not once a step.
+    return F.transform(F.array(F.struct("tokens", "posterior")), of)[0]
 
 
 def _with_rates(members: DataFrame, steps: list[list[float]]) -> DataFrame:
