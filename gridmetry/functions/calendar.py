@@ -51,7 +51,21 @@ def yyyymmdd(d: str | Column) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("long")
 
 
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Signed difference end - start of wall-clock values in microseconds.
+
+    It is taken from their interval: ``timestamp_diff`` would read both in the
+    session's zone and be off by an hour across a clock change.
+    """
+    between = _col(end) - _col(start)
+
+    def part(unit: str) -> Column:
+        return F.extract(F.lit(unit), between)
+
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
+
+
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Signed difference end - start in hours, as a double, on wall-clock values."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    return micros_between(start, end).cast("double") / F.lit(3_600_000_000.0)

@@ -20,9 +20,6 @@ from gridmetry.sources.tables import grid_regions_table, meters_table, readings_
 
 # ------------------------------------------------------------------ helpers
 
-# Upper bound on the region list collected to name pivot columns.
-MAX_PIVOT_REGIONS = 1000
-
 
 def _readings(spark: SparkSession, table_dir: str) -> DataFrame:
     return readings_table(spark, table_dir)
@@ -254,12 +251,8 @@ def meter_baseload(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def region_profile_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Hourly profile pivoted over the canonical regions.  The region list is
-    the fixed 24-row dimension table, so collecting its names is bounded."""
-    names = grid_regions_table(spark, table_dir).select("region").limit(MAX_PIVOT_REGIONS + 1).collect()
-    if len(names) > MAX_PIVOT_REGIONS:
-        raise ValueError(f"more than {MAX_PIVOT_REGIONS} regions; a column per region is not a report")
-    return reports.region_profile_pivot(_clean(spark, table_dir), sorted(r.region for r in names))
+    """Hourly load profile as one row per region with a column per hour."""
+    return reports.region_profile_pivot(_clean(spark, table_dir))
 
 
 def approx_consumption_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:

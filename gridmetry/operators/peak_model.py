@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -173,7 +174,8 @@ def fit_peak_model(train: DataFrame, features: list[str] | None = None, label: s
 
     A feature constant over the training days cannot be told apart from the
     intercept; it is left out of the fit and gets coefficient 0.  Too few
-    days to determine the remaining coefficients raises TooFewTrainingDays.
+    days to determine the remaining coefficients, or days on which some features
+    are combinations of others, raise TooFewTrainingDays.
     """
     feats = list(features or FEATURES)
     rows = train.filter(_complete(train, feats) & F.col(label).isNotNull()).select(
@@ -193,6 +195,10 @@ def fit_peak_model(train: DataFrame, features: list[str] | None = None, label: s
         )
     if not varying:
         return PeakModel(feats, [0.0] * len(feats), float(stats["_mean"]), n, dropped)
+    pairs = [F.corr(a, b) for a in varying for b in varying]
+    alike = np.array(rows.agg(*pairs).first(), float).reshape(len(varying), -1)
+    if np.linalg.matrix_rank(alike, tol=1e-9, hermitian=True) < len(varying):
+        raise TooFewTrainingDays(f"on {n} training days, some of {varying} cannot be told apart")
     assembled = VectorAssembler(inputCols=varying, outputCol="_features").transform(rows)
     lr = LinearRegression(
         featuresCol="_features",

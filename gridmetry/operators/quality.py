@@ -173,7 +173,7 @@ def meter_reading_gaps(readings: DataFrame) -> DataFrame:
     ts = readings.select("meter_id", "timestamp").distinct()
     w = Window.partitionBy("meter_id").orderBy("timestamp")
     prev = ts.withColumn("prev", F.lag("timestamp").over(w))
-    gap = F.timestamp_diff("HOUR", F.col("prev"), F.col("timestamp"))
+    gap = F.floor(cal.hours_between("prev", "timestamp"))
     return (
         prev.filter(F.col("prev").isNotNull() & (gap > 1))
         .select(

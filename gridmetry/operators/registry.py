@@ -145,7 +145,8 @@ def operator_daily_summary(readings: DataFrame, grid_regions: DataFrame) -> Data
     g = joined.groupBy("operator_name", "date").agg(
         F.sum("u").alias("u"),
         F.count_distinct("meter_id").alias("meters"),
-        F.count_distinct("region").alias("regions"),
+        # The region list bounds this set; a second distinct count would repeat every row.
+        F.size(F.collect_set("region")).cast("long").alias("regions"),
     )
     return g.select(
         "operator_name",

@@ -130,12 +130,10 @@ def weekday_weekend_profile(clean: DataFrame) -> DataFrame:
     )
 
 
-def profile_by_region(profile: DataFrame, regions: list[str], value: str = "avg_consumption_kwh") -> DataFrame:
-    """One 24-point series per region: hour rows, one column per region.
-
-    The region list is explicit so the pivot needs no extra job to discover it.
-    """
-    return profile.groupBy("hour").pivot("region", regions).agg(F.max(value)).orderBy("hour")
+def profile_by_region(profile: DataFrame, value: str = "avg_consumption_kwh") -> DataFrame:
+    """One row per region, the null one included, with columns h00 to h23."""
+    hours = [F.max(F.when(F.col("hour") == h, F.col(value))).alias(f"h{h:02d}") for h in range(24)]
+    return profile.groupBy("region").agg(*hours)
 
 
 def monthly_region_summary(clean: DataFrame) -> DataFrame:
@@ -435,7 +433,6 @@ def meter_baseload(clean: DataFrame, hours: tuple[int, ...] = BASELOAD_HOURS) ->
     )
 
 
-def region_profile_pivot(clean: DataFrame, regions: list[str]) -> DataFrame:
-    """The hourly load profile as one column per region in ``regions`` (the
-    canonical region list), one row per hour: the data behind a profile chart."""
-    return profile_by_region(hourly_load_profile(clean), regions)
+def region_profile_pivot(clean: DataFrame) -> DataFrame:
+    """The hourly load profile as one row per region, hours across."""
+    return profile_by_region(hourly_load_profile(clean))

@@ -1,8 +1,8 @@
 """Merge a batch of readings into a landed, date-partitioned table by key.
 
 Only the date partitions the batch touches are read and rewritten (dynamic
-partition overwrite); the semi-join on the partition column lets Spark prune
-every other date.  Range-partitioning by (date, meter_id) groups each
+partition overwrite): its dates, which the calendar bounds, become a filter on
+the partition column.  Range-partitioning by (date, meter_id) groups each
 reading's versions and leaves every task a contiguous span of dates, so the
 merge takes one shuffle and writes few files per date.  The merged partitions are checkpointed before the
 overwrite, because the job replaces the very folders it reads.  Merging is
@@ -24,8 +24,8 @@ from gridmetry.sources.sinks import LANDED_SCHEMA, read_landed
 def upsert_into_landed(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Upsert ``batch`` (ten reading columns) into the table at ``table_path``."""
     batch = batch.select(*READING_COLUMNS).withColumn("date", cal.date_of("timestamp"))
-    dates = batch.select("date").distinct()
-    current = read_landed(spark, table_path).join(dates, "date", "left_semi")
+    dates = [r.date for r in batch.select("date").where("date is not null").distinct().collect()]
+    current = read_landed(spark, table_path).where(F.col("date").isin(dates))
     both = current.select(*batch.columns).unionByName(batch).repartitionByRange("date", "meter_id")
     merged = latest_versions(both, key=["date", "meter_id", "timestamp"])
     merged = cut_lineage(merged.select(*[f.name for f in LANDED_SCHEMA.fields]))

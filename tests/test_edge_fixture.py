@@ -78,11 +78,9 @@ def test_temperature_modes(spark):
 
 def test_region_profile_pivot_round_trips(spark):
     clean = quality.clean_readings(edge_readings(spark))
-    wide = reports.region_profile_pivot(clean, ["north", "south", "west"])
-    assert wide.columns == ["hour", "north", "south", "west"]
-    back = {
-        (reg, r.hour): r[reg] for r in wide.collect() for reg in ("north", "south", "west") if r[reg] is not None
-    }
+    wide = reports.region_profile_pivot(clean)
+    assert wide.columns == ["region", *(f"h{h:02d}" for h in range(24))]
+    back = {(r.region, h): r[f"h{h:02d}"] for r in wide.collect() for h in range(24) if r[f"h{h:02d}"] is not None}
     profile = {(r.region, r.hour): r.avg_consumption_kwh for r in reports.hourly_load_profile(clean).collect()}
     assert back == profile
 
