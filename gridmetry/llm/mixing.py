@@ -24,6 +24,8 @@ SAMPLE = 4_000
 BUCKETS = 1 << 14
 #: The fit ends when no domain's total is further from its target than this share of all tokens, or after so many steps.
 TOLERANCE, STEPS = 1e-6, 60
+#: It also ends once a step brings the totals closer by no more than this share of what is missing.
+STALLED = 1e-3
 #: Steps after which the rates are stored, which bounds the length of an expression.
 STORED_EVERY = 12
 
@@ -109,7 +111,7 @@ def fit_steps(members: DataFrame, targets: list[float]) -> list[list[float]]:
         sums = np.array(sums.first(), float)
         remainder, moments = sums[: len(targets)] - targets, sums[len(targets) :].reshape(len(targets), -1)
         off = np.abs(remainder).max()
-        if off <= TOLERANCE or not moments.any():
+        if off <= TOLERANCE or abs(before - off) <= STALLED * off or not moments.any():
             break
         length, before = (length / 2 if off > before else min(1.0, 2 * length)), off
         pull = (length * np.linalg.solve(moments + np.eye(len(targets)) * np.trace(moments) * 1e-9, remainder)).tolist()
