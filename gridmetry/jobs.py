@@ -255,6 +255,11 @@ def region_profile_pivot(spark: SparkSession, table_dir: str) -> DataFrame:
     return reports.region_profile_pivot(_clean(spark, table_dir))
 
 
+def solar_export_share(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of rooftop solar output produced in hours of surplus, per region and month."""
+    return reports.solar_export_share(_clean(spark, table_dir))
+
+
 def approx_consumption_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Approximate median, p95 and p99 of clean consumption per region."""
     return sketches.approx_consumption_quantiles(_readings(spark, table_dir))
@@ -288,6 +293,18 @@ def readings_with_meter(spark: SparkSession, table_dir: str) -> DataFrame:
     return registry.readings_with_meter(_readings(spark, table_dir), meters_table(spark, table_dir))
 
 
+def contract_overload_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hours in which a meter drew more than its contracted capacity."""
+    return registry.contract_overload_hours(_readings(spark, table_dir), meters_table(spark, table_dir))
+
+
+def meter_day_completeness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Share of each region's registered meters that delivered all 24 hours, per date."""
+    return registry.meter_day_completeness(
+        _readings(spark, table_dir), meters_table(spark, table_dir), grid_regions_table(spark, table_dir)
+    )
+
+
 def operator_daily_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Daily clean consumption, meters and regions per network operator."""
     return registry.operator_daily_summary(_readings(spark, table_dir), grid_regions_table(spark, table_dir))

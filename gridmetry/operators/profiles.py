@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmetry.functions import calendar as cal
+from gridmetry.functions import exact
 from gridmetry.operators.quality import clean_readings
 
 HOURS = list(range(24))
@@ -33,10 +34,11 @@ def meter_hour_shape(readings: DataFrame) -> DataFrame:
     """
     clean = clean_readings(readings).filter(F.col("consumption_kwh").isNotNull())
     per_hour = clean.groupBy("meter_id", cal.hour_of("timestamp").alias("hour")).agg(
-        F.avg("consumption_kwh").alias("mean_kwh"), F.count(F.lit(1)).alias("n")
+        exact.sum_units("consumption_kwh").alias("units"), F.count(F.lit(1)).alias("n")
     )
+    per_hour = per_hour.withColumn("mean_kwh", exact.exact_mean("units", "n"))
     per_meter = per_hour.groupBy("meter_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "mean_kwh"))).alias("by_hour"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("hour", "mean_kwh")))).alias("by_hour"),
         F.sum("n").alias("readings"),
     )
     present = F.map_values("by_hour")
@@ -51,12 +53,19 @@ def meter_hour_shape(readings: DataFrame) -> DataFrame:
     )
 
 
-def meter_profile_clusters(readings: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
-    """Per meter: its cluster, reading count, peak hour and 24-hour shape."""
-    shaped = meter_hour_shape(readings)
+def meter_profile_clusters(
+    readings: DataFrame, k: int = 4, seed: int = 42, max_iterations: int = 50, partitions: int = 16
+) -> DataFrame:
+    """Per meter: its cluster, reading count, peak hour and 24-hour shape.
+
+    K-means picks its first centres by partition and row order.  Meters are
+    therefore dealt by their id into a fixed number of ``partitions`` and
+    sorted, so the groups do not depend on how the readings are stored.
+    """
+    shaped = meter_hour_shape(readings).repartition(partitions, "meter_id").sortWithinPartitions("meter_id")
     hcols = [f"h{h}" for h in HOURS]
     vec = VectorAssembler(inputCols=hcols, outputCol="_shape").transform(shaped)
-    model = KMeans(k=k, seed=seed, featuresCol="_shape", predictionCol="cluster", maxIter=50).fit(vec)
+    model = KMeans(k=k, seed=seed, featuresCol="_shape", predictionCol="cluster", maxIter=max_iterations).fit(vec)
     scored = model.transform(vec)
     shape = F.array(*[F.col(c) for c in hcols])
     peak_hour = F.array_position(shape, F.array_max(shape)) - 1

@@ -4,12 +4,12 @@ registry attributes in force at each reading.
 The registry keeps one row per saved version of a meter record; the version
 with the greatest ``updated_at`` is current.  Region names typed by
 installers are matched to the canonical region list ignoring case, outer
-white space and Unicode composition, using Spark's ICU collation
-``UNICODE_CI`` on both sides of an equi-join (no Python in the path).
+white space and Unicode composition.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +18,17 @@ from gridmetry.functions import exact
 from gridmetry.operators.quality import clean_readings
 from gridmetry.operators.versions import latest_versions
 
-# Case-insensitive, accent-sensitive ICU collation; canonically equivalent
-# strings (NFC vs NFD) compare equal under it.
-REGION_COLLATION = "UNICODE_CI"
 
+def region_match_key(name: Column) -> Column:
+    """A region name without regard to case, outer white space and Unicode
+    composition.  Spark has no Unicode normalisation, so this is an Arrow
+    function; use it on distinct spellings."""
 
-def region_match_key(c: str | Column) -> Column:
-    """Region text with Unicode white space trimmed at both ends, collated
-    so that case and composition do not matter."""
-    col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
-    return F.collate(trimmed, REGION_COLLATION)
+    @F.pandas_udf("string")
+    def key(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC").str.strip().str.casefold().str.normalize("NFC")
+
+    return key(name)
 
 
 def current_meters(meters: DataFrame) -> DataFrame:
@@ -39,16 +39,16 @@ def current_meters(meters: DataFrame) -> DataFrame:
 def region_spellings(typed: DataFrame, grid_regions: DataFrame, col: str = "region") -> DataFrame:
     """Map each distinct typed spelling of a region to its canonical name.
 
-    The collated comparison runs on distinct spellings only (a few dozen),
-    because Spark joins collated keys by sort-merge on the key itself, which
-    would funnel every row of a popular region into one task.  Callers then
-    join on the exact spelling, which Spark can broadcast by size.
+    Names are compared on distinct spellings only (a few dozen); callers join
+    on the exact spelling, which Spark can broadcast by size.  Each spelling
+    has one row: should two canonical names compare equal, the smaller wins.
     """
-    spellings = typed.select(F.col(col).alias("_typed")).filter(F.col("_typed").isNotNull()).distinct()
-    canon = grid_regions.select(region_match_key("region").alias("_k"), F.col("region").alias("region_canonical"))
-    return spellings.join(canon, region_match_key("_typed") == canon["_k"], "inner").select(
-        "_typed", "region_canonical"
+    spellings = typed.select(F.col(col).alias("_typed")).where("_typed is not null").distinct()
+    canon = grid_regions.groupBy(region_match_key(F.col("region")).alias("_key")).agg(
+        F.min("region").alias("region_canonical")
     )
+    keyed = spellings.withColumn("_key", region_match_key(F.col("_typed")))
+    return keyed.join(canon, "_key").select("_typed", "region_canonical")
 
 
 def latest_meter_record(meters: DataFrame, grid_regions: DataFrame) -> DataFrame:
@@ -83,23 +83,21 @@ def meters_without_readings(readings: DataFrame, meters: DataFrame) -> DataFrame
     return cur.join(reporting, "meter_id", "left_anti")
 
 
-def meter_validity(meters: DataFrame) -> DataFrame:
+def meter_validity(meters: DataFrame, attributes: tuple[str, ...] = ("has_solar", "has_ev", "contract_kw")) -> DataFrame:
     """Registry versions as validity intervals [valid_from, valid_to).
 
     Copies of a version collapse first; ``valid_to`` is the next version's
     ``updated_at`` (null for the current one).  The window is per meter, and a
     meter has only a handful of versions.
     """
-    attrs = meters.select("meter_id", "updated_at", "has_solar", "has_ev", "contract_kw")
+    attrs = meters.select("meter_id", "updated_at", *attributes)
     versions = latest_versions(attrs, key=["meter_id", "updated_at"], order_col="updated_at")
     w = Window.partitionBy("meter_id").orderBy("updated_at")
     return versions.select(
         "meter_id",
         F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(w).alias("valid_to"),
-        "has_solar",
-        "has_ev",
-        "contract_kw",
+        *attributes,
     )
 
 
@@ -155,3 +153,88 @@ def operator_daily_summary(readings: DataFrame, grid_regions: DataFrame) -> Data
         "meters",
         "regions",
     )
+
+
+def contract_overload_hours(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """Hours in which consumption plus EV charging exceeded the contracted
+    capacity in force, by the latest version of each reading if it is good.
+
+    The energy of an hour is its mean power.  Values are compared as decimals,
+    so a load of exactly the contracted capacity is no overload.  A reading
+    with a null part, or without a contract in force, is left out.
+    """
+    columns = ["meter_id", "timestamp", "region", "consumption_kwh", "ev_charging_kwh", "fault_flag", "received_at"]
+    clean = clean_readings(latest_versions(readings.select(*columns)))
+
+    def exactly(c: str) -> Column:
+        return F.col(c).cast("decimal(24,10)")
+
+    load = exactly("consumption_kwh") + exactly("ev_charging_kwh")
+    excess = F.col("_load") - exactly("contract_kw")
+    return (
+        readings_with_meter(clean.withColumn("_load", load), meters)
+        .where(excess > 0)
+        .select(
+            "meter_id",
+            "timestamp",
+            "region",
+            F.col("_load").cast("double").alias("load_kw"),
+            "contract_kw",
+            excess.cast("double").alias("excess_kw"),
+        )
+    )
+
+
+def meter_day_completeness(readings: DataFrame, meters: DataFrame, grid_regions: DataFrame) -> DataFrame:
+    """Per region and date, registered meters and those that delivered all 24
+    hours, for every date from the first to the last reading.
+
+    A date takes the registry as of 00:00.  Registered meters are a running sum
+    of registrations and removals per region, so meters are never multiplied
+    by dates.
+    """
+    # Two values: the calendar that the result covers.
+    first, last = readings.agg(F.min(cal.date_of("timestamp")), F.max(cal.date_of("timestamp"))).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+
+    mapping = region_spellings(meters, grid_regions)
+    versions = meter_validity(meters, ("region",)).where("valid_from is not null")
+    versions = versions.join(mapping, versions["region"] == mapping["_typed"], "left").select(
+        "meter_id", "valid_from", "valid_to", F.col("region_canonical").alias("region")
+    )
+
+    def first_midnight(c: str) -> Column:
+        date = cal.date_of(c)
+        return F.greatest(F.when(F.col(c) > date.cast("timestamp_ntz"), F.date_add(date, 1)).otherwise(date), first)
+
+    def rows(df: DataFrame, date: Column, change: int = 0, complete: int = 0) -> DataFrame:
+        return df.select("region", date.alias("date"), F.lit(change).alias("change"), F.lit(complete).alias("complete"))
+
+    all_hours = F.bit_or(F.call_function("shiftleft", F.lit(1), cal.hour_of("timestamp"))) == (1 << 24) - 1
+    full_days = (
+        readings.groupBy("meter_id", cal.date_of("timestamp").alias("day")).agg(all_hours.alias("_full")).where("_full")
+    )
+    midnight = F.col("day").cast("timestamp_ntz")
+    in_force = (F.col("valid_from") <= midnight) & (F.col("valid_to").isNull() | (F.col("valid_to") > midnight))
+    complete = full_days.join(versions, "meter_id").where(in_force)
+
+    changes = (
+        rows(versions, first_midnight("valid_from"), change=1)
+        .unionByName(rows(versions.where("valid_to is not null"), first_midnight("valid_to"), change=-1))
+        .unionByName(rows(complete, F.col("day"), complete=1))
+        .unionByName(rows(versions.select("region").distinct(), F.explode(F.sequence(first, last))))
+        .where(F.col("date") <= last)
+    )
+    per_day = changes.groupBy("region", "date").agg(F.sum("change").alias("change"), F.sum("complete").alias("complete_meters"))
+    so_far = Window.partitionBy("region").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        per_day.withColumn("registered_meters", F.sum("change").over(so_far))
+        .where("registered_meters > 0")
+        .select(
+            "region",
+            "date",
+            "registered_meters",
+            "complete_meters",
+            (F.col("complete_meters") / F.col("registered_meters")).alias("complete_share"),
+        )
+    )

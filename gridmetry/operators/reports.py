@@ -436,3 +436,20 @@ def meter_baseload(clean: DataFrame, hours: tuple[int, ...] = BASELOAD_HOURS) ->
 def region_profile_pivot(clean: DataFrame) -> DataFrame:
     """The hourly load profile as one row per region, hours across."""
     return profile_by_region(hourly_load_profile(clean))
+
+
+def solar_export_share(clean: DataFrame) -> DataFrame:
+    """Per region and month: solar output, the part of it produced in hours
+    where it exceeded the household's consumption, and that part's share."""
+    both = clean.where("solar_generation_kwh is not null and consumption_kwh is not null")
+    surplus = F.when(F.col("solar_generation_kwh") > F.col("consumption_kwh"), exact.units("solar_generation_kwh"))
+    g = both.groupBy("region", cal.month_of("timestamp").alias("month")).agg(
+        exact.sum_units("solar_generation_kwh").alias("solar"), F.coalesce(F.sum(surplus), F.lit(0)).alias("surplus")
+    )
+    return g.select(
+        "region",
+        "month",
+        exact.units_to_double("solar").alias("solar_kwh"),
+        exact.units_to_double("surplus").alias("surplus_solar_kwh"),
+        F.try_divide(F.col("surplus").cast("double"), F.col("solar").cast("double")).alias("export_share"),
+    )

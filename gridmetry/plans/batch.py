@@ -10,18 +10,25 @@ scanned once per run instead of once per output.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmetry.operators import peak_model as pm
 from gridmetry.operators import reports
-from gridmetry.operators.quality import clean_readings
+from gridmetry.operators.quality import clean_readings, fault_summary, quarantine_readings
 from gridmetry.plans.ingest import readings_ingest
+from gridmetry.schema import MEASURED_SCHEMA
 from gridmetry.session import cut_lineage
-from gridmetry.sources.sinks import export_report, read_landed, read_report, write_table
+from gridmetry.sources.csv_readings import read_readings
+from gridmetry.sources.sinks import CSV_TEXT, export_report, land_readings, read_landed, read_report, write_table
+
+log = logging.getLogger(__name__)
 
 PEAKS_SCHEMA = T.StructType(
     [
@@ -109,29 +116,56 @@ def consumption_trend_run(spark: SparkSession, landed_path: str, out_dir: str) -
     return read_report(spark, path, schema)
 
 
-def full_batch_run(spark: SparkSession, source: str | list[str], out_dir: str, format: str = "parquet") -> DataFrame:
-    """Ingest, audit, report, model and trend in one run.
+def write_outputs(spark: SparkSession, partials: DataFrame, quarantine_path: str, out_dir: str) -> DataFrame:
+    """Write the reports, the model's outputs and the trend.
 
-    Returns one row per output with its name and row count (counted from the
-    written outputs).
+    Returns one row per output, the quarantine table included: its name, its
+    rows and the total of its main measure, all taken from what was written.
     """
-    ingest = readings_ingest(spark, source, os.path.join(out_dir, "ingest"), format)
-    partials = landed_partials(spark, ingest.landed_path)
     paths = write_reports(partials, out_dir)
     model = run_peak_model(partials, out_dir)
     trend_path = os.path.join(out_dir, "daily_consumption_trend")
     write_table(trend(partials), trend_path)
 
-    def csv_rows(path: str) -> int:
-        return spark.read.option("header", True).csv(path).count()
-
-    counts = [
-        ("quarantine", spark.read.parquet(ingest.quarantine_path).count()),
-        ("daily_region_summary", csv_rows(paths.daily_region_summary)),
-        ("hourly_load_profile", csv_rows(paths.hourly_load_profile)),
-        ("peak_demand_per_day", csv_rows(paths.peak_demand_per_day)),
-        ("peak_demand_predictions", csv_rows(model.predictions_path)),
-        ("model_metrics", spark.read.parquet(model.metrics_path).count()),
-        ("daily_consumption_trend", spark.read.parquet(trend_path).count()),
+    def written(name: str, rows: DataFrame, measure: str) -> DataFrame:
+        total = F.sum(F.col(measure).cast("double")).alias("control_total")
+        return rows.agg(F.count(F.lit(1)).alias("rows"), total).select(F.lit(name).alias("output"), "rows", "control_total")
+
+    csv = spark.read.options(**CSV_TEXT).option("header", True).csv
+    outputs = [
+        written("quarantine", spark.read.parquet(quarantine_path), "consumption_kwh"),
+        written("daily_region_summary", csv(paths.daily_region_summary), "total_consumption_kwh"),
+        written("hourly_load_profile", csv(paths.hourly_load_profile), "avg_consumption_kwh"),
+        written("peak_demand_per_day", csv(paths.peak_demand_per_day), "total_grid_load_kwh"),
+        written("peak_demand_predictions", csv(model.predictions_path), "prediction"),
+        written("model_metrics", spark.read.parquet(model.metrics_path), "value"),
+        written("daily_consumption_trend", spark.read.parquet(trend_path), "total_consumption_kwh"),
     ]
-    return spark.createDataFrame(counts, "output string, rows bigint")
+    return reduce(DataFrame.unionByName, outputs)
+
+
+def full_batch_run(spark: SparkSession, source: str | list[str], out_dir: str, format: str = "parquet") -> DataFrame:
+    """Ingest, audit, report, model and trend in one run over readings with
+    arrival times; each output's name and row count."""
+    ingest = readings_ingest(spark, source, os.path.join(out_dir, "ingest"), format)
+    partials = landed_partials(spark, ingest.landed_path)
+    return write_outputs(spark, partials, ingest.quarantine_path, out_dir).drop("control_total")
+
+
+def csv_batch_run(spark: SparkSession, source: str | list[str], out_dir: str) -> DataFrame:
+    """The whole batch from nine-column CSV files; each output's name, row
+    count and control total.
+
+    Without arrival times readings have no versions, so every row counts,
+    repeats included.  The text is parsed once, into a landed Parquet table.
+    """
+    landed_path = os.path.join(out_dir, "landed")
+    land_readings(read_readings(spark, source), landed_path)
+    schema = T.StructType(MEASURED_SCHEMA.fields + [T.StructField("date", T.DateType())])
+    readings = spark.read.schema(schema).parquet(landed_path).drop("date")
+    audit = fault_summary(readings).first()
+    log.info("csv batch: total=%d faulty=%d", audit["total_rows"], audit["faulty_rows"])
+    quarantine_path = os.path.join(out_dir, "quarantine")
+    write_table(quarantine_readings(readings), quarantine_path)
+    partials = cut_lineage(reports.hourly_partials(clean_readings(readings)))
+    return write_outputs(spark, partials, quarantine_path, out_dir)

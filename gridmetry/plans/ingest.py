@@ -13,11 +13,10 @@ Superseded versions and gateway repeats appear in no output.
 One shuffle does all the work: rows are range-partitioned by
 ``(date, meter_id)``, which both groups every reading's versions for the
 de-duplication window (keyed by date, meter and hour) and leaves each task
-with a contiguous span of dates, so the date-partitioned write needs no
-second shuffle and each task writes few files.  The resolved versions are
-persisted once so the landed, invalid and quarantine writes share that
-shuffle; if an executor is lost, Spark recomputes the lost blocks from the
-raw files.
+with a contiguous span of dates, so the write needs no second shuffle and each
+task writes few files.  Resolved rows are written once, into folders by status
+and date; the landed table is one of them, and the small invalid and
+quarantine tables are taken from what was written.
 """
 
 from __future__ import annotations
@@ -26,15 +25,15 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetry.operators.quality import invalid_reason, quarantine_readings
 from gridmetry.operators.versions import latest_versions
 from gridmetry.functions import calendar as cal
-from gridmetry.schema import FLAG_FAULTY, READING_COLUMNS, READINGS_SCHEMA
-from gridmetry.sources.sinks import land_readings, write_table
+from gridmetry.schema import READING_COLUMNS, READINGS_SCHEMA
+from gridmetry.session import path_exists
+from gridmetry.sources.sinks import LANDED_SCHEMA, read_landed, write_table
 from gridmetry.sources.tables import check_schema
 
 log = logging.getLogger(__name__)
@@ -72,30 +71,27 @@ def resolve_by_date(raw: DataFrame) -> DataFrame:
 def ingest_readings(raw: DataFrame, out_dir: str) -> IngestResult:
     """Resolve, validate and land ``raw`` under ``out_dir``.
 
-    Writes ``landed/`` (partitioned by date), ``quarantine/`` and ``invalid/``
-    from one persisted resolution of the versions, and counts all three in a
-    single aggregation over it.
+    Writes ``resolved/status=landed`` (partitioned by date), ``quarantine`` and
+    ``invalid`` (with a reason), and logs their row counts.
     """
-    landed_path = os.path.join(out_dir, "landed")
+    spark = raw.sparkSession
+    resolved_path = os.path.join(out_dir, "resolved")
+    landed_path = os.path.join(resolved_path, "status=landed")
     quarantine_path = os.path.join(out_dir, "quarantine")
     invalid_path = os.path.join(out_dir, "invalid")
 
     latest = resolve_by_date(raw).withColumn("reason", invalid_reason())
-    latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        valid = latest.filter(F.col("reason") == "").drop("reason")
-        land_readings(valid, landed_path, rebalance=False)
-        write_table(latest.filter(F.col("reason") != "").drop("date"), invalid_path)
-        write_table(quarantine_readings(valid).drop("date"), quarantine_path)
-        counts = latest.agg(
-            F.count_if(F.col("reason") != "").alias("invalid"),
-            F.count_if((F.col("reason") == "") & (F.col("fault_flag") == FLAG_FAULTY)).alias("faulty"),
-        ).first()
-    finally:
-        latest.unpersist()
-    total = raw.count()
-    log.info("readings ingest: total=%d faulty=%d invalid=%d", total, counts["faulty"], counts["invalid"])
-    return IngestResult(landed_path, quarantine_path, invalid_path, total, counts["faulty"], counts["invalid"])
+    latest = latest.withColumn("status", F.when(F.col("reason") == "", "landed").otherwise("invalid"))
+    write_table(latest, resolved_path, ["status", "date"])
+    if not path_exists(spark, landed_path):
+        write_table(spark.createDataFrame([], LANDED_SCHEMA), landed_path, ["date"])
+
+    resolved = spark.read.schema(latest.schema).parquet(resolved_path)
+    write_table(resolved.where("status = 'invalid'").select(*READING_COLUMNS, "reason"), invalid_path)
+    write_table(quarantine_readings(read_landed(spark, landed_path)).select(*READING_COLUMNS), quarantine_path)
+    total, faulty, invalid = raw.count(), *(spark.read.parquet(p).count() for p in (quarantine_path, invalid_path))
+    log.info("readings ingest: total=%d faulty=%d invalid=%d", total, faulty, invalid)
+    return IngestResult(landed_path, quarantine_path, invalid_path, total, faulty, invalid)
 
 
 def readings_ingest(spark: SparkSession, source: str | list[str], out_dir: str, format: str = "parquet") -> IngestResult:

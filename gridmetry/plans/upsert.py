@@ -4,9 +4,10 @@ Only the date partitions the batch touches are read and rewritten (dynamic
 partition overwrite): its dates, which the calendar bounds, become a filter on
 the partition column.  Range-partitioning by (date, meter_id) groups each
 reading's versions and leaves every task a contiguous span of dates, so the
-merge takes one shuffle and writes few files per date.  The merged partitions are checkpointed before the
-overwrite, because the job replaces the very folders it reads.  Merging is
-idempotent: applying the same batch again leaves the table unchanged.
+merge takes one shuffle and writes few files per date.  The merged rows are
+staged first, because the job replaces the very folders it reads; the staging
+folder goes when they are in place.  Merging is idempotent: applying the same
+batch again leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from gridmetry.functions import calendar as cal
 from gridmetry.operators.versions import latest_versions
 from gridmetry.schema import READING_COLUMNS
-from gridmetry.session import cut_lineage
+from gridmetry.session import remove_made_folder, work_dir
 from gridmetry.sources.sinks import LANDED_SCHEMA, read_landed
 
 
@@ -28,13 +29,17 @@ def upsert_into_landed(spark: SparkSession, table_path: str, batch: DataFrame) -
     current = read_landed(spark, table_path).where(F.col("date").isin(dates))
     both = current.select(*batch.columns).unionByName(batch).repartitionByRange("date", "meter_id")
     merged = latest_versions(both, key=["date", "meter_id", "timestamp"])
-    merged = cut_lineage(merged.select(*[f.name for f in LANDED_SCHEMA.fields]))
+    staged = work_dir(spark, "upsert")
+    merged.select(*LANDED_SCHEMA.names).write.parquet(staged)
     (
-        merged.write.mode("overwrite")
+        spark.read.schema(LANDED_SCHEMA)
+        .parquet(staged)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(table_path)
     )
+    remove_made_folder(spark, staged)
 
 
 def landed_readings(spark: SparkSession, table_path: str) -> DataFrame:

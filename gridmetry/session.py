@@ -49,3 +49,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, whatever the URI scheme."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def remove_made_folder(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder; only for one that the caller has just made."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    fs.delete(hadoop_path, True)

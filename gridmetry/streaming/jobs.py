@@ -1,48 +1,36 @@
-"""Streaming jobs: readings ingest and the maintained load reports.
+"""Streaming jobs: readings tables with their reports, and late arrivals.
 
-Each job reads a folder of readings files as a stream, keeps its progress in
-a checkpoint folder, and writes its outputs with :mod:`gridmetry.streaming.sinks`.
-Running a job again with the same checkpoint resumes where the last run
-stopped; ``run_once`` processes whatever has arrived and returns.
-
-Outputs are delta tables: every micro-batch appends the signed change of the
-aggregates it touched, aggregated to the report's grain, so a batch costs in
-proportion to its own rows.  The ``*_result`` functions combine the deltas
-into the report as it stands.
+Each job reads a folder of readings files as a stream and keeps its progress
+in a checkpoint folder under ``root``.  It processes whatever has arrived and
+returns; run again on the same ``root``, it resumes where it stopped.
 """
 
 from __future__ import annotations
 
 import logging
 import os
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridmetry.functions import calendar as cal
-from gridmetry.functions import exact
 from gridmetry.operators import reports
-from gridmetry.operators.quality import LATE_AFTER_HOURS, invalid_reason
-from gridmetry.operators.versions import latest_versions
-from gridmetry.schema import FLAG_FAULTY, FLAG_GOOD, READING_COLUMNS, READINGS_SCHEMA
-from gridmetry.streaming.sinks import read_batches, write_batch
-from gridmetry.streaming.versions import KIND_DAY_MAX, KIND_READING, latest_version_changes
+from gridmetry.operators.quality import LATE_AFTER_HOURS
+from gridmetry.schema import READINGS_SCHEMA
+from gridmetry.session import path_exists
+from gridmetry.streaming.tables import apply_batch, read_maintained
 
 log = logging.getLogger(__name__)
 
-
-@dataclass
-class StreamPaths:
-    """Where a streaming job keeps its checkpoint and writes its output."""
-
-    checkpoint: str
-    output: str
-
-    @classmethod
-    def under(cls, root: str) -> "StreamPaths":
-        return cls(os.path.join(root, "_checkpoint"), os.path.join(root, "output"))
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_date", T.DateType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+    ]
+)
 
 
 def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,291 +42,83 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _state_partitions(spark: SparkSession, paths: StreamPaths, wanted: int | None) -> int | None:
-    """Partitions of the stream's state on its first start: ``wanted``, or the
-    cluster's default parallelism (its cores) rather than the SQL shuffle
-    default.  A restart keeps the number recorded in its checkpoint."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(paths.checkpoint, "offsets"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path):
-        return None
-    return wanted or spark.sparkContext.defaultParallelism
+def _start(writer: DataStreamWriter, root: str) -> StreamingQuery:
+    return writer.option("checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start()
 
 
-def _start(writer, spark: SparkSession, paths: StreamPaths, state_partitions: int | None) -> None:
-    """Run the query until everything that has arrived is processed."""
-    n = _state_partitions(spark, paths, state_partitions)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    if n:
-        spark.conf.set(key, str(n))
-    try:
-        q = writer.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
-        q.awaitTermination()
-    finally:
-        spark.conf.set(key, previous)
-    if q.exception() is not None:
-        raise q.exception()
-    for p in q.recentProgress:
+def _finish(query: StreamingQuery) -> None:
+    """Wait until everything that has arrived is processed; a failure is raised."""
+    query.awaitTermination()
+    for p in query.recentProgress:
         log.info("stream batch %s: %s rows, %s", p["batchId"], p["numInputRows"], p["durationMs"])
 
 
-def _run(stream: DataFrame, paths: StreamPaths, handle, state_partitions: int | None = None) -> None:
-    _start(stream.writeStream.foreachBatch(handle), stream.sparkSession, paths, state_partitions)
-
-
-def _signed(c: Column) -> Column:
-    return F.col("sign").cast("long") * c
-
-
-def _present(c: str) -> Column:
-    """1 when the measure has a value that enters the sums, else 0."""
-    return F.when(exact.units(c).isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-
-# ------------------------------------------------------------------ ingest
-
-VERSION_SCHEMA = READINGS_SCHEMA
-
-
-def ingest_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    """Upsert arriving readings by (meter_id, timestamp), latest arrival winning.
+def maintain_readings(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    report_names: tuple[str, ...] = (),
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Keep the tables landed, invalid and quarantine under ``root``, and the
+    reports named: hourly_grid_load, daily_region_summary, fault_counts.
 
-    Every strictly newer version is appended to the version log, one folder
-    per micro-batch; the landed, quarantine and invalid views resolve the log
-    to the latest version per key (merge on read).
+    Read them with :func:`gridmetry.streaming.tables.read_maintained`.  The
+    reports of a stream are chosen at its first start: one added later covers
+    only the dates touched from then on.
     """
-    paths = StreamPaths.under(root)
-    changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter((F.col("kind") == KIND_READING) & (F.col("sign") == 1))
-        write_batch(rows.drop("sign", "kind"), paths.output, batch_id)
+        # Streams run without adaptive execution for the sake of their state; this one keeps none.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+        apply_batch(batch, batch_id, root, report_names)
 
-    _run(changes, paths, handle)
-
-
-def _latest_logged(spark: SparkSession, root: str) -> DataFrame:
-    log = read_batches(spark, StreamPaths.under(root).output, VERSION_SCHEMA).drop("batch_id")
-    log = log.withColumn("date", cal.date_of("timestamp"))
-    return latest_versions(log, key=["date", "meter_id", "timestamp"]).withColumn("reason", invalid_reason())
-
-
-def ingest_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed readings: latest versions that pass validation, with ``date``."""
-    latest = _latest_logged(spark, root)
-    return latest.filter(F.col("reason") == "").select(*READING_COLUMNS, "date")
-
-
-def ingest_invalid(spark: SparkSession, root: str) -> DataFrame:
-    """Latest versions that fail validation, with the reason."""
-    return _latest_logged(spark, root).filter(F.col("reason") != "").drop("date")
-
-
-def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Landed readings flagged faulty."""
-    return ingest_landed(spark, root).filter(F.col("fault_flag") == FLAG_FAULTY)
-
-
-# ------------------------------------------------------------- aggregates
-
-HOURLY_DELTA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("hour", T.IntegerType()),
-        T.StructField("u", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
-
-
-def hourly_grid_load_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    """Maintain clean consumption per (date, hour) over latest versions."""
-    paths = StreamPaths.under(root)
-    changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = batch.filter((F.col("kind") == KIND_READING) & (F.col("fault_flag") == FLAG_GOOD))
-        delta = clean.groupBy(cal.date_of("timestamp").alias("date"), cal.hour_of("timestamp").alias("hour")).agg(
-            F.sum(_signed(exact.units("consumption_kwh"))).alias("u"),
-            F.sum(_signed(_present("consumption_kwh"))).alias("n"),
-            F.sum(_signed(F.lit(1))).alias("rows"),
-        )
-        write_batch(delta, paths.output, batch_id)
-
-    _run(changes, paths, handle)
-
-
-def hourly_grid_load_result(spark: SparkSession, root: str) -> DataFrame:
-    """Current (date, hour) grid load, rounded half-up to 2 dp."""
-    d = read_batches(spark, StreamPaths.under(root).output, HOURLY_DELTA)
-    g = d.groupBy("date", "hour").agg(F.sum("u").alias("u"), F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    g = g.filter(F.col("rows") > 0)
-    return g.select(
-        "date", "hour", F.when(F.col("n") > 0, exact.rounded_sum("u", 2)).alias("total_grid_load_kwh")
-    )
+    _finish(_start(readings_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), root))
 
 
 def peak_demand_result(spark: SparkSession, root: str) -> DataFrame:
-    """Each day's peak hour and load from the maintained hourly grid load."""
-    return reports.peak_demand_per_day(hourly_grid_load_result(spark, root))
-
+    """Each day's peak hour and load, from the maintained hourly_grid_load."""
+    return reports.peak_demand_per_day(read_maintained(spark, root, "hourly_grid_load"))
 
-SUMMARY_DELTA = T.StructType(
-    [T.StructField("date", T.DateType()), T.StructField("region", T.StringType())]
-    + [T.StructField(c, T.LongType()) for c in ("cu", "cn", "su", "sn", "eu", "en", "tu", "tn", "rows")]
-)
-MAX_DELTA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
 
-
-def daily_region_summary_stream(
-    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
+def late_arrivals_stream(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    state_partitions: int = 8,
 ) -> None:
-    """Maintain the daily regional summary over latest clean versions.
+    """Per arrival day, maintain received rows and late rows (> 48 h after
+    their hour).  Every arriving row counts, repeats included.
 
-    Sums and counts are maintained as signed deltas.  The largest reading is
-    not additive, so each batch also records signed counts of each meter's
-    largest clean reading per (date, region) (one value per meter-day, not
-    per reading); the maximum is the largest value whose count is still
-    positive.
+    The counts are Spark's own streaming aggregation, whose state is one row
+    per arrival day, so a few partitions are enough whatever the volume.  Each
+    batch replaces the days it updated.
     """
-    paths = StreamPaths.under(root)
-    changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger), day_max=True)
-    sums_root = os.path.join(paths.output, "sums")
-    max_root = os.path.join(paths.output, "values")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter(F.col("fault_flag") == FLAG_GOOD).withColumn("date", cal.date_of("timestamp"))
-        good = good.persist()
-        try:
-            clean = good.filter(F.col("kind") == KIND_READING)
-            sums = clean.groupBy("date", "region").agg(
-                F.sum(_signed(exact.units("consumption_kwh"))).alias("cu"),
-                F.sum(_signed(_present("consumption_kwh"))).alias("cn"),
-                F.sum(_signed(exact.units("solar_generation_kwh"))).alias("su"),
-                F.sum(_signed(_present("solar_generation_kwh"))).alias("sn"),
-                F.sum(_signed(exact.units("ev_charging_kwh"))).alias("eu"),
-                F.sum(_signed(_present("ev_charging_kwh"))).alias("en"),
-                F.sum(_signed(exact.units("temperature_c"))).alias("tu"),
-                F.sum(_signed(_present("temperature_c"))).alias("tn"),
-                F.sum(_signed(F.lit(1))).alias("rows"),
-            )
-            write_batch(sums, sums_root, batch_id)
-            values = (
-                good.filter(F.col("kind") == KIND_DAY_MAX)
-                .groupBy("date", "region", F.col("consumption_kwh").alias("value"))
-                .agg(F.sum(F.col("sign").cast("long")).alias("count"))
-                .filter(F.col("count") != 0)
-            )
-            write_batch(values, max_root, batch_id)
-        finally:
-            good.unpersist()
-
-    _run(changes, paths, handle)
-
-
-def daily_region_summary_result(spark: SparkSession, root: str) -> DataFrame:
-    """Current daily regional summary from the maintained deltas."""
-    out = StreamPaths.under(root).output
-    s = read_batches(spark, os.path.join(out, "sums"), SUMMARY_DELTA)
-    cols = ["cu", "cn", "su", "sn", "eu", "en", "tu", "tn", "rows"]
-    g = s.groupBy("date", "region").agg(*[F.sum(c).alias(c) for c in cols]).filter(F.col("rows") > 0)
-    v = read_batches(spark, os.path.join(out, "values"), MAX_DELTA)
-    mx = (
-        v.groupBy("date", "region", "value")
-        .agg(F.sum("count").alias("count"))
-        .filter(F.col("count") > 0)
-        .groupBy("date", "region")
-        .agg(F.max("value").alias("peak"))
-    )
-    joined = g.join(mx, (g["date"] == mx["date"]) & g["region"].eqNullSafe(mx["region"]), "left").select(
-        g["*"], mx["peak"]
-    )
-
-    def total(u: str, n: str) -> Column:
-        return F.when(F.col(n) > 0, exact.rounded_sum(u, 2))
-
-    return joined.select(
-        "date",
-        "region",
-        total("cu", "cn").alias("total_consumption_kwh"),
-        exact.rounded_mean("cu", "cn", 4).alias("avg_consumption_kwh"),
-        F.col("peak").alias("peak_meter_consumption_kwh"),
-        total("su", "sn").alias("total_solar_kwh"),
-        total("eu", "en").alias("total_ev_kwh"),
-        exact.rounded_mean("tu", "tn", 2).alias("avg_temperature_c"),
+    late = cal.hours_between("timestamp", "received_at") > LATE_AFTER_HOURS
+    counts = (
+        readings_stream(spark, source, max_files_per_trigger)
+        .groupBy(cal.date_of("received_at").alias("arrival_date"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"))
     )
 
-
-FAULT_DELTA = T.StructType(
-    [
-        T.StructField("meter_id", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("faulty", T.LongType()),
-    ]
-)
-
-
-def fault_counts_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    """Maintain per (meter, date) the number of latest versions flagged faulty."""
-    paths = StreamPaths.under(root)
-    changes = latest_version_changes(readings_stream(spark, source, max_files_per_trigger))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (
-            batch.filter((F.col("kind") == KIND_READING) & (F.col("fault_flag") == FLAG_FAULTY))
-            .groupBy("meter_id", cal.date_of("timestamp").alias("date"))
-            .agg(F.sum(F.col("sign").cast("long")).alias("faulty"))
-            .filter(F.col("faulty") != 0)
-        )
-        write_batch(delta, paths.output, batch_id)
-
-    _run(changes, paths, handle)
-
-
-def fault_counts_result(spark: SparkSession, root: str) -> DataFrame:
-    d = read_batches(spark, StreamPaths.under(root).output, FAULT_DELTA)
-    return (
-        d.groupBy("meter_id", "date")
-        .agg(F.sum("faulty").alias("faulty_rows"))
-        .filter(F.col("faulty_rows") > 0)
-    )
-
-
-ARRIVAL_ROWS = T.StructType(
-    [
-        T.StructField("arrival_date", T.DateType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("late_rows", T.LongType()),
-    ]
-)
-
+        days = batch.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        days.partitionBy("arrival_date").parquet(os.path.join(root, "late_arrivals"))
 
-def late_arrivals_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    """Per arrival day, maintain received rows and late rows (> 48 h after
-    their hour).  Every arriving row counts, repeats included, so this is
-    Spark's own streaming aggregation; each batch writes the days it
-    updated and the newest row of a day wins."""
-    paths = StreamPaths.under(root)
-    s = readings_stream(spark, source, max_files_per_trigger)
-    late = cal.hours_between("timestamp", "received_at") > LATE_AFTER_HOURS
-    counts = s.groupBy(cal.date_of("received_at").alias("arrival_date")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, paths.output, i))
-    _start(writer, spark, paths, None)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, state_partitions)  # a query takes a copy of the settings when it starts
+    try:
+        query = _start(counts.writeStream.outputMode("update").foreachBatch(handle), root)
+    finally:
+        spark.conf.set(key, before)
+    _finish(query)
 
 
 def late_arrivals_result(spark: SparkSession, root: str) -> DataFrame:
-    d = read_batches(spark, StreamPaths.under(root).output, ARRIVAL_ROWS)
-    newest = d.groupBy("arrival_date").agg(F.max_by(F.struct("rows", "late_rows"), "batch_id").alias("v"))
-    return newest.select("arrival_date", "v.rows", "v.late_rows")
+    """Received and late rows per arrival day so far."""
+    path = os.path.join(root, "late_arrivals")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ARRIVALS_SCHEMA)
+    return spark.read.schema(ARRIVALS_SCHEMA).parquet(path).select(*ARRIVALS_SCHEMA.names)

@@ -10,8 +10,8 @@ from gridmetry.schema import METERS_SCHEMA, READINGS_SCHEMA
 T0 = dt.datetime(2025, 1, 10)
 
 
-def _ts(s: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(s)
+def _ts(s: str | None) -> dt.datetime | None:
+    return s and dt.datetime.fromisoformat(s)
 
 
 # timestamp, meter, region, consumption, solar, ev, voltage, temperature, flag

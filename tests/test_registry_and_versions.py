@@ -103,3 +103,12 @@ def test_upsert_latest_arrival_wins_and_is_idempotent(spark):
     for df in (once, twice):
         got = sorted((x.timestamp.hour, x.consumption_kwh) for x in df.collect())
         assert got == want
+
+
+def test_region_spellings_ignore_case_space_and_composition_only(spark):
+    # Made-up spellings: only the first three are the same name.
+    typed = [" lindenhöhe ", "LINDENHÖHE", "Lindenhöhe", "Linden­höhe", "Ｌindenhöhe", None]
+    names = spark.createDataFrame([(t,) for t in typed], "region string")
+    regions = spark.createDataFrame([("Lindenhöhe",), ("LINDENHÖHE",)], "region string")
+    got = {r._typed: r.region_canonical for r in registry.region_spellings(names, regions).collect()}
+    assert got == {t: "LINDENHÖHE" for t in typed[:3]}

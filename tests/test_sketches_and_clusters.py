@@ -57,3 +57,10 @@ def test_clusters_separate_made_up_shapes(spark):
     # Hours 7-9 tie on the morning meters; the earliest is reported.
     assert {got[f"X-{m}"][1] for m in range(4)} == {7}
     assert {got[f"X-{m}"][1] for m in range(4, 8)} == {18}
+
+
+def test_clusters_do_not_depend_on_partitioning(spark):
+    r = readings_table(spark, os.path.join(data_root(), "sf0.01"))
+    once = profiles.meter_profile_clusters(r.repartition(3)).select("meter_id", "cluster").collect()
+    again = profiles.meter_profile_clusters(r.repartition(11, "timestamp")).select("meter_id", "cluster").collect()
+    assert sorted(once) == sorted(again)

@@ -9,6 +9,8 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from gridmetry.operators import quality, reports
+from gridmetry.plans.batch import csv_batch_run
+from gridmetry.plans.ingest import ingest_readings
 from gridmetry.sources.csv_readings import read_readings, write_readings_csv
 from gridmetry.sources.sinks import export_report, land_readings, read_landed, read_report
 from gridmetry.sources.tables import SchemaMismatch, check_schema, readings_table
@@ -129,3 +131,39 @@ def test_daily_model_table_scans_readings_once(spark):
     plan = _plan(pm.daily_features(quality.clean_readings(r)))
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan
+
+
+def test_ingest_writes_landed_quarantine_and_invalid(spark, scratch):
+    src = edge_readings(spark)
+    result = ingest_readings(src.unionByName(src), scratch)
+    landed = read_landed(spark, result.landed_path).select(*src.columns)
+    assert sorted(landed.collect()) == sorted(src.where("fault_flag in (0, 1)").collect())
+    quarantine = spark.read.parquet(result.quarantine_path)
+    assert sorted(quarantine.collect()) == sorted(src.where("fault_flag = 1").collect())
+    invalid = spark.read.parquet(result.invalid_path)
+    assert sorted(r.reason for r in invalid.collect()) == ["fault_flag", "unknown_fault_flag"]
+    assert (result.total_rows, result.faulty_rows, result.invalid_rows) == (20, 2, 2)
+
+
+def test_ingest_of_nothing_valid_lands_an_empty_table(spark, scratch):
+    result = ingest_readings(edge_readings(spark).where("fault_flag = 2"), scratch)
+    assert read_landed(spark, result.landed_path).count() == 0 and result.invalid_rows == 1
+
+
+def test_batch_from_gzip_csv_writes_what_the_reports_give(spark, scratch):
+    src = readings_table(spark, os.path.join(data_root(), "sf0.001"))
+    write_readings_csv(src.select(*MEASURED_COLUMNS).repartition(3), os.path.join(scratch, "csv"))
+    out = os.path.join(scratch, "out")
+    got = {r.output: r for r in csv_batch_run(spark, os.path.join(scratch, "csv"), out).collect()}
+    clean = quality.clean_readings(src)
+    reports_in_order = {
+        "daily_region_summary": (reports.daily_region_summary(clean), ["date", "region"]),
+        "hourly_load_profile": (reports.hourly_load_profile(clean), ["region", "hour"]),
+        "peak_demand_per_day": (reports.peak_demand_per_day(reports.hourly_grid_load(clean)), ["date"]),
+    }
+    for name, (want, order) in reports_in_order.items():
+        written = read_report(spark, os.path.join(out, name), want.schema)
+        assert written.coalesce(1).collect() == want.orderBy(*order).collect()
+        assert got[name].rows == want.count()
+    assert got["quarantine"].rows == src.where("fault_flag = 1").count()
+    assert len(got) == 7 and all(r.rows > 0 and r.control_total is not None for r in got.values())

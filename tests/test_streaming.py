@@ -3,10 +3,13 @@ and a restart half way."""
 
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from gridmetry.operators import quality, reports, versions
-from gridmetry.streaming import jobs
+from gridmetry.plans.ingest import ingest_readings
+from gridmetry.sources.sinks import read_landed
+from gridmetry.streaming import jobs, tables
+from gridmetry.streaming.tables import read_maintained
 from tests.fixtures import readings
 
 # (timestamp, meter, region, consumption, flag, received) in arrival files.
@@ -43,13 +46,13 @@ def test_hourly_grid_load_retracts_superseded_versions(spark, scratch):
     feed = os.path.join(scratch, "feed")
     root = os.path.join(scratch, "grid")
     _write_file(spark, feed, 0, FILES[0])
-    jobs.hourly_grid_load_stream(spark, os.path.join(feed, "*"), root)
-    first = {(r.hour): r.total_grid_load_kwh for r in jobs.hourly_grid_load_result(spark, root).collect()}
+    jobs.maintain_readings(spark, os.path.join(feed, "*"), root, ("hourly_grid_load",))
+    first = {(r.hour): r.total_grid_load_kwh for r in read_maintained(spark, root, "hourly_grid_load").collect()}
     assert first == {10: 3.0}
     for i in (1, 2):
         _write_file(spark, feed, i, FILES[i])
-        jobs.hourly_grid_load_stream(spark, os.path.join(feed, "*"), root)
-    got = sorted((str(r.date), r.hour, r.total_grid_load_kwh) for r in jobs.hourly_grid_load_result(spark, root).collect())
+        jobs.maintain_readings(spark, os.path.join(feed, "*"), root, ("hourly_grid_load",))
+    got = sorted((str(r.date), r.hour, r.total_grid_load_kwh) for r in read_maintained(spark, root, "hourly_grid_load").collect())
     clean = quality.clean_readings(versions.latest_versions(_all_rows(spark)))
     want = sorted((str(r.date), r.hour, r.total_grid_load_kwh) for r in reports.hourly_grid_load(clean).collect())
     assert got == want == [("2025-01-01", 10, 1.25), ("2025-01-01", 11, 1.5), ("2025-01-02", 10, 4.0)]
@@ -61,14 +64,16 @@ def test_summary_and_fault_streams_match_batch(spark, scratch):
     feed = os.path.join(scratch, "feed")
     for i, rows in enumerate(FILES):
         _write_file(spark, feed, i, rows)
-    s_root, f_root = os.path.join(scratch, "sum"), os.path.join(scratch, "faults")
-    jobs.daily_region_summary_stream(spark, os.path.join(feed, "*"), s_root, max_files_per_trigger=1)
-    jobs.fault_counts_stream(spark, os.path.join(feed, "*"), f_root, max_files_per_trigger=1)
+    root = os.path.join(scratch, "tables")
+    names = ("daily_region_summary", "fault_counts")
+    jobs.maintain_readings(spark, os.path.join(feed, "*"), root, names, max_files_per_trigger=1)
     latest = versions.latest_versions(_all_rows(spark))
     want = sorted(reports.daily_region_summary(quality.clean_readings(latest)).collect())
-    got = sorted(jobs.daily_region_summary_result(spark, s_root).collect())
+    got = sorted(read_maintained(spark, root, "daily_region_summary").collect())
     assert got == want
-    assert jobs.fault_counts_result(spark, f_root).count() == 0
+    # The only fault was corrected, so its date is emptied.
+    assert read_maintained(spark, root, "fault_counts").count() == 0
+    assert read_maintained(spark, root, "quarantine").count() == 0
 
 
 def test_ingest_stream_lands_latest_valid_versions(spark, scratch):
@@ -76,14 +81,14 @@ def test_ingest_stream_lands_latest_valid_versions(spark, scratch):
     for i, rows in enumerate(FILES):
         _write_file(spark, feed, i, rows)
     root = os.path.join(scratch, "ingest")
-    jobs.ingest_stream(spark, os.path.join(feed, "*"), root, max_files_per_trigger=1)
-    landed = sorted((r.meter_id, str(r.timestamp), r.consumption_kwh) for r in jobs.ingest_landed(spark, root).collect())
+    jobs.maintain_readings(spark, os.path.join(feed, "*"), root, max_files_per_trigger=1)
+    landed = sorted((r.meter_id, str(r.timestamp), r.consumption_kwh) for r in read_maintained(spark, root, "landed").collect())
     assert landed == [
         ("K-101", "2025-01-01 10:00:00", 1.0),
         ("K-101", "2025-01-01 11:00:00", 1.5),
         ("K-102", "2025-01-01 10:00:00", 0.25),
     ]
-    invalid = jobs.ingest_invalid(spark, root).select("reason").collect()
+    invalid = read_maintained(spark, root, "invalid").select("reason").collect()
     assert [r.reason for r in invalid] == ["region"]
 
 
@@ -101,3 +106,43 @@ def test_late_arrivals_count_every_row(spark, scratch):
         ("2025-01-09", 1, 1),
         ("2025-01-10", 1, 1),
     ]
+
+
+def test_stream_and_batch_land_the_same_not_a_number(spark, scratch):
+    rows = [
+        ("2025-01-01 10:00:00", "K-101", "Ardmere", float("nan"), 0, "2025-01-02 01:00:00"),
+        ("2025-01-01 11:00:00", "K-101", "Ardmere", 1.0, 0, "2025-01-02 01:00:00"),
+        (None, "K-101", "Ardmere", 1.0, 0, "2025-01-02 01:00:00"),
+    ]
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "tables")
+    _write_file(spark, feed, 0, rows)
+    jobs.maintain_readings(spark, os.path.join(feed, "*"), root)
+    batch = ingest_readings(readings(spark, rows), os.path.join(scratch, "batch"))
+    columns = ("meter_id", "timestamp", "consumption_kwh")
+    streamed = read_maintained(spark, root, "landed").select(*columns).collect()
+    landed = read_landed(spark, batch.landed_path).select(*columns).collect()
+    assert sorted(map(str, streamed)) == sorted(map(str, landed)) and len(streamed) == 2
+    assert [r.reason for r in read_maintained(spark, root, "invalid").collect()] == ["timestamp"]
+
+
+def test_replay_after_a_failure_between_tables(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "tables")
+    first, second = readings(spark, FILES[0]), readings(spark, FILES[1] + FILES[2])
+    tables.apply_batch(first, 0, root, ("hourly_grid_load",))
+    replace, calls = tables.replace_dates, []
+
+    def fail_on_second_table(rows, path, emptied):
+        calls.append(path)
+        if len(calls) == 2:
+            raise OSError("made up for the test")
+        replace(rows, path, emptied)
+
+    monkeypatch.setattr(tables, "replace_dates", fail_on_second_table)
+    with pytest.raises(OSError):
+        tables.apply_batch(second, 1, root, ("hourly_grid_load",))
+    monkeypatch.undo()
+    for _ in range(2):
+        tables.apply_batch(second, 1, root, ("hourly_grid_load",))
+    clean = quality.clean_readings(versions.latest_versions(_all_rows(spark)))
+    want = sorted(reports.hourly_grid_load(clean).collect())
+    assert sorted(read_maintained(spark, root, "hourly_grid_load").collect()) == want
