@@ -1,7 +1,7 @@
 """SQL statements of what the named jobs return.
 
 Next to a job's code lies ``<job name>.sql``: one DuckDB statement over the
-tables ``readings``, ``meters`` and ``grid_regions`` (registered as views)
+tables ``readings``, ``meters``, ``grid_regions`` and ``weather`` (registered as views)
 that states the job's result independently of Spark.  The tests run both and
 compare them.  Jobs whose result cannot be stated as one statement (model
 fits, sketches, clustering, stateful streams) have no file.

@@ -1,7 +1,7 @@
 """Named jobs over a folder of input tables.
 
 Each job takes a Spark session and the folder that holds ``readings``,
-``meters`` and ``grid_regions`` as Parquet, and returns a DataFrame.  Jobs
+``meters``, ``grid_regions`` and ``weather`` as Parquet, and returns a DataFrame.  Jobs
 that write (landing, exports, batch runs) put their output in a new folder
 under the session's shared checkpoint folder and return what they wrote, read
 back.
@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmetry.operators import enrich, peak_model as pm, profiles, quality, registry, reports, sketches, versions
-from gridmetry.plans import batch
+from gridmetry.operators import billing, enrich, peak_model as pm, profiles, quality, registry, reports, sketches, versions
+from gridmetry.plans import batch, forecasts
 from gridmetry.plans.ingest import readings_ingest as _ingest
 from gridmetry.session import cut_lineage, work_dir
 from gridmetry.sources import sinks
-from gridmetry.sources.tables import grid_regions_table, meters_table, readings_table, table_path
+from gridmetry.sources.tables import grid_regions_table, meters_table, readings_table, table_path, weather_table
 
 # ------------------------------------------------------------------ helpers
 
@@ -39,6 +39,12 @@ def _landed(spark: SparkSession, table_dir: str) -> str:
     return _ingest(spark, table_path(table_dir, "readings"), out).landed_path
 
 
+def _resolved_partials(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Clean latest readings reduced to (date, hour, region), cut from their lineage."""
+    latest = quality.valid_readings(versions.dedupe_readings(_readings(spark, table_dir)))
+    return cut_lineage(reports.hourly_partials(quality.clean_readings(latest)))
+
+
 # -------------------------------------------------------------- enrichment
 
 
@@ -423,3 +429,39 @@ def consumption_trend_run(spark: SparkSession, table_dir: str) -> DataFrame:
 def full_batch_run(spark: SparkSession, table_dir: str) -> DataFrame:
     """The whole batch run; each output's name and row count."""
     return batch.full_batch_run(spark, table_path(table_dir, "readings"), work_dir(spark, "batch"))
+
+
+# ------------------------------------------------- forecasts, bills, history
+
+
+def day_ahead_peak_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Forecast the grid's daily peak a day ahead and export it."""
+    partials = _resolved_partials(spark, table_dir)
+    return forecasts.day_ahead_peak_run(partials, weather_table(spark, table_dir), work_dir(spark, "peak-forecast"))
+
+
+def regional_load_forecast_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Forecast each region's mean hourly household load a day ahead."""
+    partials = _resolved_partials(spark, table_dir)
+    return forecasts.regional_load_forecast_run(partials, weather_table(spark, table_dir), work_dir(spark, "load-forecast"))
+
+
+def monthly_billing_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Energy taken from and fed into the grid per meter and month."""
+    return forecasts.monthly_billing_run(_readings(spark, table_dir), work_dir(spark, "billing"))
+
+
+def registry_history_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each version of each meter record with its period of validity."""
+    meters, regions = meters_table(spark, table_dir), grid_regions_table(spark, table_dir)
+    return forecasts.registry_history_load(meters, regions, work_dir(spark, "registry-history"))
+
+
+def report_restatement(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How each day's regional consumption changed since its first report."""
+    return billing.report_restatement(_readings(spark, table_dir))
+
+
+def fault_detection(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Dropouts and spikes found from the readings themselves."""
+    return quality.detect_faults(_readings(spark, table_dir))

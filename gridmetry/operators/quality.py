@@ -2,8 +2,9 @@
 
 A reading is *clean* when ``fault_flag`` is exactly 0 and *quarantined* when
 it is exactly 1.  A null or unknown flag puts a row in neither partition: such
-rows are reported by :func:`invalid_readings` instead.  Fault detection is the
-meter's own flag; nothing here imputes or re-labels readings.
+rows are reported by :func:`invalid_readings` instead.  Partitions follow the
+meter's own flag; :func:`detect_faults` looks for faults without it.  Nothing
+here imputes or re-labels readings.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetry.functions import calendar as cal
+from gridmetry.functions import exact
+from gridmetry.operators.versions import latest_versions
 from gridmetry.schema import FLAG_FAULTY, FLAG_GOOD, MEASURED_COLUMNS
 
 # Nominal voltage band, inclusive.
@@ -21,6 +24,9 @@ VOLTAGE_HIGH_V = 235.0
 # A reading is late when it arrives more than two days after its hour.
 LATE_AFTER_HOURS = 48.0
 
+# A reading this many times a meter's usual load at that hour is a spike.
+SPIKE_FACTOR = 3
+
 
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Readings fit for analytics: fault_flag == 0.  Repeats stay repeated."""
@@ -183,3 +189,27 @@ def meter_reading_gaps(readings: DataFrame) -> DataFrame:
             (gap - 1).cast("long").alias("gap_hours"),
         )
     )
+
+
+def detect_faults(readings: DataFrame, spike_factor: int = SPIKE_FACTOR) -> DataFrame:
+    """Dropouts and spikes judged by each meter's own habits, not by its flag.
+
+    A meter's usual load at an hour of day is the lower median of its latest
+    readings at that hour.  Where that is above 0, a reading of 0 is a dropout
+    and one of at least ``spike_factor`` times the usual load a spike.  The
+    window holds one meter's readings of one hour of day: one row per date,
+    since versions are resolved first.
+    """
+    latest = latest_versions(readings).filter(F.col("consumption_kwh").isNotNull())
+    same_hour = Window.partitionBy("meter_id", cal.hour_of("timestamp"))
+    # The lower median is the smallest value that half of all values do not exceed.
+    usual = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY consumption_kwh)").over(same_hour)
+    kind = F.when(F.col("consumption_kwh") == 0, "dropout").when(
+        exact.units("consumption_kwh") >= exact.units("usual_kwh") * spike_factor, "spike"
+    )
+    return (
+        latest.select("meter_id", "timestamp", "consumption_kwh", usual.alias("usual_kwh"), "fault_flag")
+        .filter(F.col("usual_kwh") > 0)
+        .select("meter_id", "timestamp", kind.alias("kind"), "consumption_kwh", "usual_kwh", "fault_flag")
+        .filter(F.col("kind").isNotNull())
+    )

@@ -101,6 +101,17 @@ def meter_validity(meters: DataFrame, attributes: tuple[str, ...] = ("has_solar"
     )
 
 
+def registry_history(meters: DataFrame, grid_regions: DataFrame) -> DataFrame:
+    """Every version of every meter record once, with its period of validity
+    [valid_from, valid_to) and its canonical region (null when none matches)."""
+    attributes = ("has_solar", "has_ev", "contract_kw", "installed_on", "install_note")
+    history = meter_validity(meters, ("region", *attributes))
+    mapping = region_spellings(meters, grid_regions)
+    return history.join(mapping, history["region"] == mapping["_typed"], "left").select(
+        "meter_id", "valid_from", "valid_to", F.col("region_canonical").alias("region"), *attributes
+    )
+
+
 def readings_with_meter(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """Each reading with has_solar, has_ev and contract_kw of the registry
     version in force at its timestamp (the latest version saved at or before

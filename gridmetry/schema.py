@@ -1,4 +1,4 @@
-"""Column names and schemas of the three input tables."""
+"""Column names and schemas of the input tables."""
 
 from __future__ import annotations
 
@@ -69,5 +69,14 @@ GRID_REGIONS_SCHEMA = T.StructType(
     ]
 )
 
+WEATHER_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("observed_temperature_c", T.DoubleType()),
+        T.StructField("forecast_temperature_c", T.DoubleType()),
+    ]
+)
+
 # Columns added by the calendar enrichment.
 CALENDAR_COLUMNS = ["hour", "day_of_week", "month", "date", "is_weekend"]

@@ -1,4 +1,4 @@
-"""Readers of the three input tables stored as Parquet.
+"""Readers of the input tables stored as Parquet.
 
 Readers apply the expected schema's column order and fail early when a
 column is missing or has another type, instead of letting a bad file flow
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridmetry.schema import GRID_REGIONS_SCHEMA, METERS_SCHEMA, READINGS_SCHEMA
+from gridmetry.schema import GRID_REGIONS_SCHEMA, METERS_SCHEMA, READINGS_SCHEMA, WEATHER_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -66,3 +66,7 @@ def meters_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def grid_regions_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_path(table_dir, "grid_regions"), GRID_REGIONS_SCHEMA, "grid_regions")
+
+
+def weather_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_table(spark, table_path(table_dir, "weather"), WEATHER_SCHEMA, "weather")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "meters", "grid_regions")
+TABLES = ("readings", "meters", "grid_regions", "weather")
 
 
 def duck(table_dir: str, sql: str) -> pd.DataFrame:
