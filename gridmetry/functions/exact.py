@@ -34,9 +34,10 @@ def _q(name: str) -> str:
 
 def units(c: str | Column) -> Column:
     """Exact 1e-4 units of a 4-decimal value as bigint (null stays null; a
-    NaN or infinite value, which no meter can report, counts as missing
-    instead of failing the job)."""
-    return F.round(_col(c) * F.lit(float(UNITS_PER_ONE))).try_cast("long")
+    NaN or infinite value, which no meter can report, counts as missing).  A
+    finite value too large for exact sums is an error."""
+    finite = F.abs(_col(c)) < F.lit(float("inf"))
+    return F.when(finite, F.round(_col(c) * F.lit(float(UNITS_PER_ONE))).cast("long"))
 
 
 def sum_units(c: str | Column) -> Column:

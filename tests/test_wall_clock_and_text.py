@@ -4,8 +4,10 @@ exports, and features that cannot be told apart."""
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from gridmetry.functions import calendar as cal
+from gridmetry.functions import exact
 from gridmetry.operators import peak_model as pm
 from gridmetry.operators import quality
 from gridmetry.sources.sinks import export_report, read_report
@@ -47,3 +49,10 @@ def test_features_that_depend_on_each_other_are_an_error(spark):
     train = spark.createDataFrame(days, "temperature double, weekday double, weekend double, peak double")
     with pytest.raises(pm.TooFewTrainingDays):
         pm.fit_peak_model(train, ["temperature", "weekday", "weekend"], "peak")
+
+
+def test_too_large_measures_are_an_error(spark):
+    rows = spark.createDataFrame([(1.5,), (float("nan"),), (float("inf"),), (None,)], "v double")
+    assert rows.agg(exact.sum_units("v")).first()[0] == 15000
+    with pytest.raises(ArithmeticException):
+        spark.createDataFrame([(1e300,)], "v double").agg(exact.sum_units("v")).collect()
