@@ -39,9 +39,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, table_dir: str) -> Data
 
 
 def weigh(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Add to each document the rate and number of copies it is used with."""
+    """Add to each document the rate and number of copies it is used with.
+
+    Toxic documents are gone by now, so the other domains share all tokens.
+    """
     domains = jobs.label_domains(spark.read.parquet(table_path(table_dir, "labels")))
-    return mixing.add_rates(docs, domains, jobs.DOMAIN_TARGETS)
+    targets = {d: share for d, share in jobs.DOMAIN_TARGETS.items() if d != "toxic"}
+    return mixing.add_rates(docs, domains, {d: share / sum(targets.values()) for d, share in targets.items()})
 
 
 STAGES = [
