@@ -68,9 +68,13 @@ class _Scorer:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.model.slope * self.raw(text) + self.model.offset))))
 
 
-def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _known(labels: DataFrame) -> DataFrame:
+    """One label for each document that has any: (doc_id, toxic)."""
+    return labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
+def _sample(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Up to SAMPLE labelled texts of each class, copies once: (toxic, text)."""
-    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     by_hash = [known.where(f"toxic = {t}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for t in (0, 1)]
     chosen = cut_lineage(by_hash[0].unionByName(by_hash[1]))
     texts = docs.join(F.broadcast(chosen), "doc_id").select("toxic", F.coalesce("text", F.lit("")).alias("text"))
@@ -92,11 +96,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     SAMPLE labelled documents of each class, chosen by a hash of doc_id.  A
     first count finds the features that favour toxic texts.  In a second one,
     every toxic text votes for its most telling words only, which removes the
-    neutral words that copies of a toxic text share.  Without labels of both
-    classes, every document scores the share of toxic labels.
+    neutral words that copies of a toxic text share.  Scores are calibrated to
+    the classes' shares of all labels, whatever their shares of the sample, so
+    they mean the same for corpora of every size.  Without labelled texts of
+    both classes, every document scores the share of toxic texts among them.
     """
     trigrams = count_trigrams(docs)
-    sample = _sample(docs.select("doc_id", "text"), labels)
+    known = _known(labels)
+    labelled = {t: n for t, n in known.groupBy("toxic").count().collect()}
+    sample = _sample(docs.select("doc_id", "text"), known)
     sizes = {t: n for t, n in sample.groupBy("toxic").count().collect()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([b.column(0), raw], ["toxic", "raw"])
 
     scored = np.array(sample.mapInArrow(score, "toxic int, raw double").collect(), float).reshape(-1, 2)
-    slope, offset = _calibrate(scored[:, 1], scored[:, 0])
+    slope, offset = _calibrate(scored[:, 1], scored[:, 0], labelled.get(1, 0) / max(1, sum(labelled.values())))
     return ToxicityModel(kept, slope, offset, trigrams)
 
 
@@ -142,17 +150,22 @@ def _counted(clean: Counter, toxic: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["feature", "clean", "toxic"])
 
 
-def _calibrate(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve, with a weak pull towards 0."""
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    if not 0 < toxic.sum() < len(toxic):
+def _calibrate(raw: np.ndarray, toxic: np.ndarray, share: float) -> tuple[float, float]:
+    """Slope and offset of a logistic curve, with a weak pull towards 0.
+
+    Both classes are weighted so that toxic texts count as ``share`` of all.
+    """
+    n, n_toxic = len(toxic), toxic.sum()
+    if not 0 < n_toxic < n:
+        share = (n_toxic + 0.5) / (n + 1)
         return 0.0, math.log(share / (1 - share))
-    x = np.column_stack([raw, np.ones(len(raw))])
+    weight = np.where(toxic == 1, share * n / n_toxic, (1 - share) * n / (n - n_toxic))
+    x = np.column_stack([raw, np.ones(n)])
     w = np.array([0.0, math.log(share / (1 - share))])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - toxic) + 0.01 * w
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), gradient)
+        gradient = x.T @ (weight * (p - toxic)) + 0.01 * w
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2), gradient)
         w -= step * min(1.0, 5 / max(1e-9, np.abs(step).max()))
         if np.abs(step).max() < 1e-8:
             break
