@@ -3,7 +3,9 @@
 A disguised word is read as the output of a noisy channel.  Each of its
 characters may stand for several letters, for a separator or for a repeated
 letter; of all readings, the Viterbi search returns the one that is likeliest
-under a character trigram model of the corpus and the channel's costs.
+under a character trigram model of the corpus and the channel's costs.  A
+separator may also part two words, so a disguised passage is read both as one
+word and as several.
 """
 
 from __future__ import annotations
@@ -26,11 +28,15 @@ LOOKALIKES = {
 SEPARATORS = ".-_*~'’,:;/ \t\n"
 #: Costs in nats: reading a look-alike, dropping a separator, and keeping or dropping one more of a repeated letter.
 SUBSTITUTED, SEPARATED, REPEATED = 1.0, 0.5, 0.5
+#: Costs of reading a separator as a word's end: passages are read with few and with many words.
+PARTED = (0.0, 2.0)
 #: Disguised words are shorter than this; longer tokens are keys, addresses and the like.
 LONGEST = 32
 
 #: Single letters with one separator between each: "s t u p i d".
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
+#: What stands between punctuation inside a token: the words of "you,idiot" or "you/1d10t".
+PIECES = re.compile(r"[^\W_]{2,}")
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$") + "¿¡«»“”„…"
 
@@ -66,12 +72,14 @@ class Decoder:
         self.cost = (-np.log(c / c.sum(axis=2, keepdims=True))).tolist()
         self.decode = lru_cache(maxsize=1 << 16)(self._decode)
 
-    def _decode(self, word: str) -> str:
-        """The likeliest reading of a disguised word."""
+    def _decode(self, word: str, parted: float | None = None) -> str:
+        """The likeliest reading of a disguised word or, if separators may end
+        words at the cost ``parted``, of several with blanks between them."""
         best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
         previous = ""
         for ch in word:
             options = [("", SEPARATED)] if ch in SEPARATORS else [(ch, 0.0)] if ch.isalpha() else []
+            options += [(" ", parted)] if parted is not None and ch in SEPARATORS else []
             options += [(x, SUBSTITUTED) for x in LOOKALIKES.get(ch, "")]
             if ch == previous:
                 options = [(x, price + REPEATED) for x, price in options] + [("", REPEATED)]
@@ -79,7 +87,7 @@ class Decoder:
             for (a, b), (cost, read) in best.items():
                 for letter, price in options or [("", 2 * SEPARATED)]:
                     if letter:
-                        k = ord(letter) - 96 if "a" <= letter <= "z" else 27
+                        k = ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter == " " else 27
                         state, total = (b, k), cost + price + self.cost[a][b][k]
                     else:
                         state, total = (a, b), cost + price
@@ -92,10 +100,19 @@ class Decoder:
         """The distinct lower-case words of a text, disguised ones restored."""
         low = (text or "").lower()
         plain = {w.strip(EDGES) for w in low.split()}
+        parted = [w for w in plain if not w.isalnum()]
+        plain.update(piece for w in parted for piece in PIECES.findall(w))
         odd = [w for w in plain if not w.isalpha() and len(w) < LONGEST]
         if TRIPLED.search(low):
             odd += [w for w in plain if w.isalpha() and len(w) < LONGEST and TRIPLED.search(w)]
-        odd += [m[0] for m in SPACED.finditer(low) if len(m[0]) < 2 * LONGEST]
+        spaced = [m[0] for m in SPACED.finditer(low)]
+        odd += [run for run in spaced if len(run) < 2 * LONGEST]
         plain.update(self.decode(w) for w in odd if any(map(str.isalpha, w)))
+        # Parts of a long run overlap by as much as a disguised word may take.
+        for run in spaced:
+            for at in range(0, max(1, len(run) - 2 * LONGEST), 2 * LONGEST):
+                part = run[at : at + 4 * LONGEST]
+                if any(map(str.isalpha, part)):
+                    plain.update(w for cost in PARTED for w in self.decode(part, cost).split())
         plain.discard("")
         return plain
