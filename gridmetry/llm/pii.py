@@ -22,7 +22,26 @@ IP_PARTS_FIT = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4
 #: 14 to 19 digits, single blanks or hyphens between them, and no more digits on either side.
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: Characters of an account number, and the countries that prescribe so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|EG|GT|HN|HU|LB|NI|PL|SV", 29: "BR|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    """Accounts of the prescribed length, whatever follows; of other countries, the longest reading."""
+    known = [
+        f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+        for n, countries in IBAN_LENGTHS.items()
+    ]
+    other = f"(?!{'|'.join(IBAN_LENGTHS.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
+IBAN = _iban()
 
 #: Words shortly before a match that make its kind likelier.
 CONTEXT_WORDS = {
@@ -73,7 +92,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "pii") -
 
     An array of structs (kind, rank, start, end, text, score) by start, then
     kind.  Kinds: email; ip, with parts up to 255; card, 14 to 19 digits that
-    pass Luhn; phone, ``+`` and 10 to 15 digits; iban, which passes mod 97.
+    pass Luhn; phone, ``+`` and 10 to 15 digits; iban, which has its
+    country's length and passes mod 97.
     Spans of different kinds may overlap.  The score is 0 to 1; context never
     removes a span.  A null or empty text has an empty array.  All other
     columns and every row, repeats included, stay as they are.
