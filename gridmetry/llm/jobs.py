@@ -6,13 +6,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetry.llm import byte_dedup, chat, decontaminate, mixing, pii, secrets, simhash, topk, toxicity, word_dedup
+from gridmetry.llm import (
+    byte_dedup,
+    chat,
+    clustering,
+    decontaminate,
+    mixing,
+    pii,
+    resampling,
+    secrets,
+    simhash,
+    topk,
+    toxicity,
+    url_filter,
+    word_dedup,
+)
 from gridmetry.llm.spans import joined
 from gridmetry.sources.tables import table_path
 
 #: Wanted shares of all tokens after mixing, by what the labels say of a document.
 DOMAIN_TARGETS = {"good": 0.85, "low_quality": 0.14, "toxic": 0.01}
 
+#: Hosts and paths that are allowed or blocked without looking at labels.
+URL_RULES = [
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(table_dir, name))
@@ -121,3 +144,33 @@ def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per document: how often to use it, so that domains reach DOMAIN_TARGETS."""
     docs, labels = _table(spark, table_dir, "documents"), _table(spark, table_dir, "labels")
     return mixing.mix_to_targets(docs, label_domains(labels), DOMAIN_TARGETS)
+
+
+def target_resample(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document: how much it resembles the benchmark, and its rank among
+    the quarter of all documents that is drawn by this."""
+    docs = _table(spark, table_dir, "documents").select("doc_id", "text")
+    found = resampling.resample(docs, _table(spark, table_dir, "benchmark").select("text"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per page: whether to keep it, by its address.
+
+    The number in an address is that of the document taken from the page, which
+    may be labelled: pages of toxic or low-quality documents are bad ones.
+    """
+    pages = _table(spark, table_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract("url", "://[^?#]*/([0-9]{1,18})", 1)
+    numbered = pages.select("url", number.try_cast("bigint").alias("doc_id"))
+    good = F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality")).alias("good")
+    labelled = numbered.join(_table(spark, table_dir, "labels"), "doc_id").select("url", good)
+    return url_filter.judge_urls(pages, labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per vector: its cluster among 40, over components in steps of 1/256."""
+    vectors = _table(spark, table_dir, "embeddings").select("vec_id", topk.to_integers(F.col("embedding")).alias("vector"))
+    found = clustering.cluster_vectors(vectors)
+    centre = _hex_sha256(F.array_join(F.col("centroid").cast("array<string>"), ",")).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centre)
