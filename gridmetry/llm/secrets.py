@@ -3,8 +3,9 @@
 Some parts are secrets on their own: assigned passwords and tokens, access
 identifiers, long hexadecimal keys.  Others, such as a bare 40-character key
 or an endpoint address, are everyday text unless the parts that complete them
-stand nearby.  Each text's parts are swept in order in both directions; a weak
-part is reported when a complementary part lies within the same scope.
+stand nearby.  Each text's parts are taken in order, with the nearest identifier
+and secret on both sides; a weak part is reported when a complementary one lies
+within the same scope.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetry.llm.spans import find, in_order
+from gridmetry.llm.spans import find, in_order, let, running
 
 #: Kinds in report order; the last two are reported only when linked.
 KINDS = ("assign", "access", "hex", "key", "endpoint")
@@ -42,37 +43,34 @@ def _spans(kind: str, found: Column) -> Column:
             s["start"].alias("start"),
             s["end"].alias("end"),
             s["hit"].alias("text"),
-            F.lit(False).alias("near_id"),
-            F.lit(False).alias("near_secret"),
         ),
     )
 
 
-def _sweep(parts: Column, scope: int, forward: bool) -> Column:
-    """Mark the parts that follow (or precede) an access identifier or a
-    secret within ``scope``, carrying only the nearest edge of each."""
-    far = F.lit(-(2**30) if forward else 2**30)
+def _linked(parts: Column, scope: int) -> Column:
+    """Parts in order, marked where an access identifier or another secret lies
+    within ``scope`` of them."""
+    far = 2**30
+    kinds = {"near_id": ("access",), "near_secret": ("assign", "hex", "key")}
 
-    def within(edge: Column, part: Column) -> Column:
-        return (part["start"] - edge <= scope) if forward else (edge - part["end"] <= scope)
+    def mark(p: Column, edges: Column, i: Column) -> Column:
+        near = {
+            name: (p["start"] - edges[f"{name}_before"][i] <= scope)
+            | (F.element_at(edges[f"{name}_after"], -2 - i) - p["end"] <= scope)
+            for name in kinds
+        }
+        return F.struct(*[p[c].alias(c) for c in ("kind", "rank", "start", "end", "text")], *[c.alias(n) for n, c in near.items()])
 
-    def step(seen: Column, p: Column) -> Column:
-        marked = F.struct(
-            *[p[c].alias(c) for c in ("kind", "rank", "start", "end", "text")],
-            (p["near_id"] | within(seen["id"], p)).alias("near_id"),
-            (p["near_secret"] | within(seen["secret"], p)).alias("near_secret"),
-        )
-        edge = p["end"] if forward else p["start"]
-        reach = F.greatest if forward else F.least
-        return F.struct(
-            F.when(p["kind"] == "access", reach(seen["id"], edge)).otherwise(seen["id"]).alias("id"),
-            F.when(p["kind"].isin("assign", "hex", "key"), reach(seen["secret"], edge)).otherwise(seen["secret"]).alias("secret"),
-            F.concat(seen["parts"], F.array(marked)).alias("parts"),
-        )
+    def link(ordered: Column) -> Column:
+        edges = []
+        for name, own in kinds.items():
+            ends = F.transform(ordered, lambda p: F.when(p["kind"].isin(*own), p["end"]).otherwise(-far))
+            starts = F.transform(F.reverse(ordered), lambda p: F.when(p["kind"].isin(*own), p["start"]).otherwise(far))
+            edges.append(running(ends, F.greatest, -far).alias(f"{name}_before"))
+            edges.append(running(starts, F.least, far).alias(f"{name}_after"))
+        return let(F.struct(*edges), lambda e: F.transform(ordered, lambda p, i: mark(p, e, i)))
 
-    kind = "array<struct<kind:string,rank:int,start:int,end:int,text:string,near_id:boolean,near_secret:boolean>>"
-    zero = F.struct(far.alias("id"), far.alias("secret"), F.array().cast(kind).alias("parts"))
-    return F.aggregate(parts if forward else F.reverse(parts), zero, step, lambda seen: seen["parts"])
+    return let(parts, link)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", scope: int = SCOPE) -> DataFrame:
@@ -97,14 +95,13 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets", sco
         _spans("key", find(t, KEY, t.rlike("[A-Za-z0-9/+]{40}"))),
         _spans("endpoint", find(t, ENDPOINT, t.contains("://"))),
     )
-    linked = _sweep(_sweep(in_order(every), scope, forward=True), scope, forward=False)
     reported = F.filter(
-        linked,
+        _linked(in_order(every), scope),
         lambda p: (p["rank"] < 3)
         | ((p["kind"] == "key") & p["near_id"])
         | ((p["kind"] == "endpoint") & (p["near_id"] | p["near_secret"])),
     )
-    return docs.withColumn(into, in_order(reported))
+    return docs.withColumn(into, reported)
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> DataFrame:
@@ -114,22 +111,17 @@ def redact_secrets(docs: DataFrame, text: str = "text", scope: int = SCOPE) -> D
     included, are unchanged; no row is dropped.
     """
     found = find_secrets(docs, text, "_secrets", scope)
-    t = F.col(text)
-
-    def step(done: Column, p: Column) -> Column:
-        # A part that starts inside the last one only extends what is cut.
-        fresh = p["start"] >= done["at"]
-        keep = F.substring(t, done["at"] + 1, p["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], p["end"]).alias("at"),
-            F.when(fresh, F.concat(done["parts"], F.array(keep))).otherwise(done["parts"]).alias("parts"),
+    t, parts = F.col(text), F.col("_secrets")
+
+    def cut(whole: Column) -> Column:
+        """The stretches between parts; one that starts inside an earlier part only extends what is cut."""
+        gaps = F.zip_with(
+            F.concat(parts["start"], F.array(F.length(t))), whole["ends"], lambda to, at: F.struct(at.alias("at"), (to - at).alias("length"))
         )
+        kept = F.filter(gaps, lambda g: g["length"] >= 0)
+        return F.transform(kept, lambda g: F.decode(F.substring(whole["wide"], 4 * g["at"] + 1, 4 * g["length"]), "UTF-32"))
 
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(
-        F.col("_secrets"),
-        zero,
-        step,
-        lambda done: F.array_join(F.concat(done["parts"], F.array(F.substring(t, done["at"] + 1, F.length(t)))), "[secret]"),
-    )
+    # Four bytes a code point: a stretch costs its own length, wherever it lies in the text.
+    whole = F.struct(F.encode(t, "UTF-32").alias("wide"), running(parts["end"], F.greatest).alias("ends"))
+    clean = F.array_join(let(whole, cut), "[secret]")
     return found.withColumn(text, F.when(F.size("_secrets") > 0, clean).otherwise(t)).drop("_secrets")
