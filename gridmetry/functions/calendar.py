@@ -25,6 +25,11 @@ def date_of(ts: str | Column) -> Column:
     return F.to_date(_col(ts))
 
 
+def is_among(d: str | Column, dates: list) -> Column:
+    """Whether the date is one of ``dates``; a null date is if they hold None."""
+    return F.when(_col(d).isNull(), F.lit(None in dates)).otherwise(_col(d).isin([x for x in dates if x]))
+
+
 def day_of_week(d: str | Column) -> Column:
     """Sunday = 1 to Saturday = 7."""
     return F.dayofweek(_col(d)).cast("int")

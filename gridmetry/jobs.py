@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmetry.operators import billing, enrich, peak_model as pm, profiles, quality, registry, reports, sketches, versions
-from gridmetry.plans import batch, forecasts
+from gridmetry.operators import billing, charging, enrich, households as homes, outages, peak_model as pm
+from gridmetry.operators import profiles, quality, registry, reports, sketches, versions
+from gridmetry.plans import batch, forecasts, households
 from gridmetry.plans.ingest import readings_ingest as _ingest
 from gridmetry.session import cut_lineage, work_dir
 from gridmetry.sources import sinks
@@ -440,6 +441,12 @@ def day_ahead_peak_run(spark: SparkSession, table_dir: str) -> DataFrame:
     return forecasts.day_ahead_peak_run(partials, weather_table(spark, table_dir), work_dir(spark, "peak-forecast"))
 
 
+def peak_range_forecast_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Forecast the grid's daily peak with the range that holds it nine times in ten."""
+    partials = _resolved_partials(spark, table_dir)
+    return forecasts.peak_range_forecast_run(partials, weather_table(spark, table_dir), work_dir(spark, "peak-ranges"))
+
+
 def regional_load_forecast_run(spark: SparkSession, table_dir: str) -> DataFrame:
     """Forecast each region's mean hourly household load a day ahead."""
     partials = _resolved_partials(spark, table_dir)
@@ -465,3 +472,51 @@ def report_restatement(spark: SparkSession, table_dir: str) -> DataFrame:
 def fault_detection(spark: SparkSession, table_dir: str) -> DataFrame:
     """Dropouts and spikes found from the readings themselves."""
     return quality.detect_faults(_readings(spark, table_dir))
+
+
+# ------------------------------------------------------ households, outages
+
+
+def outage_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Runs of hours in which many meters of a region were out at once."""
+    return outages.outage_events(_readings(spark, table_dir))
+
+
+def meter_weather_response(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How strongly each household's consumption rises in cold weather."""
+    return homes.meter_weather_response(_readings(spark, table_dir))
+
+
+def managed_charging_potential(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each region's evening peak would fall with EV charging spread over the night."""
+    return charging.managed_charging_potential(_readings(spark, table_dir))
+
+
+def registry_mismatches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Registry records of solar and EV chargers that readings contradict."""
+    return registry.registry_mismatches(_readings(spark, table_dir), meters_table(spark, table_dir))
+
+
+def approx_active_meters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Meters that reported in the last 7, 30 and 365 days, from stored daily sketches."""
+    path = work_dir(spark, "meter-sketches")
+    sinks.write_table(sketches.daily_meter_sketches(_readings(spark, table_dir)), path)
+    return sketches.active_meters(spark.read.parquet(path))
+
+
+def interval_estimation_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every meter's complete hourly consumption, estimates marked as such."""
+    return households.interval_estimation_run(_readings(spark, table_dir), work_dir(spark, "complete-series"))
+
+
+def usage_comparison_run(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each household's monthly consumption beside that of similar ones."""
+    regions = grid_regions_table(spark, table_dir)
+    return households.usage_comparison_run(_readings(spark, table_dir), regions, work_dir(spark, "comparison"))
+
+
+def meter_data_request_run(spark: SparkSession, table_dir: str, meter_id: str = "ARD-0000000") -> DataFrame:
+    """Everything stored about one meter, exported for its household."""
+    history = work_dir(spark, "meter-history")
+    households.land_meter_history(_readings(spark, table_dir), history)
+    return households.meter_data_request_run(spark, history, meters_table(spark, table_dir), meter_id, work_dir(spark, "data-request"))

@@ -31,6 +31,11 @@ def region_match_key(name: Column) -> Column:
     return key(name)
 
 
+def region_code() -> Column:
+    """Region code of a meter: its serial number up to the first dash."""
+    return F.substring_index("meter_id", "-", 1).alias("region_code")
+
+
 def current_meters(meters: DataFrame) -> DataFrame:
     """The current version of each meter record (greatest updated_at)."""
     return latest_versions(meters, key=["meter_id"], order_col="updated_at")
@@ -249,3 +254,36 @@ def meter_day_completeness(readings: DataFrame, meters: DataFrame, grid_regions:
             (F.col("complete_meters") / F.col("registered_meters")).alias("complete_share"),
         )
     )
+
+
+def registry_mismatches(readings: DataFrame, meters: DataFrame, least_days: int = 7) -> DataFrame:
+    """Registry records that their meter's good readings contradict.
+
+    An asset, solar or ev, is ``unregistered`` when the record in force denies
+    it but energy was measured, and ``unseen`` when the record has it but
+    ``least_days`` or more dates with readings show none.  Energy is summed per
+    record and date first, so a record counts each date once.
+    """
+    columns = ["meter_id", "timestamp", "solar_generation_kwh", "ev_charging_kwh", "fault_flag", "received_at"]
+    good = clean_readings(latest_versions(readings.select(*columns)))
+    records = meter_validity(meters, ("has_solar", "has_ev")).withColumnRenamed("meter_id", "_meter")
+    in_force = (
+        (F.col("meter_id") == F.col("_meter"))
+        & (F.col("valid_from") <= F.col("timestamp"))
+        & (F.col("valid_to").isNull() | (F.col("timestamp") < F.col("valid_to")))
+    )
+    record = ["meter_id", "valid_from", "has_solar", "has_ev"]
+    energy = {"solar": "solar_generation_kwh", "ev": "ev_charging_kwh"}
+    per_day = good.join(records, in_force).groupBy(*record, cal.date_of("timestamp")).agg(
+        *[F.coalesce(exact.sum_units(c), F.lit(0)).alias(asset) for asset, c in energy.items()]
+    )
+    seen = per_day.groupBy(*record).agg(F.count(F.lit(1)).alias("days"), *[F.sum(a).alias(a) for a in energy])
+    assets = F.array(*[F.struct(F.lit(a).alias("asset"), F.col(f"has_{a}").alias("has"), F.col(a).alias("units")) for a in energy])
+    conflict = F.when(~F.col("a.has") & (F.col("a.units") > 0), "unregistered").when(
+        F.col("a.has") & (F.col("a.units") == 0) & (F.col("days") >= least_days), "unseen"
+    )
+    return (
+        seen.withColumn("a", F.explode(assets))
+        .select("meter_id", "valid_from", "a.asset", conflict.alias("conflict"), "days", exact.units_to_double("a.units").alias("observed_kwh"))
+        .where("conflict is not null")
+    )

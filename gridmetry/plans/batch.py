@@ -25,8 +25,9 @@ from gridmetry.operators.quality import clean_readings, fault_summary, quarantin
 from gridmetry.plans.ingest import readings_ingest
 from gridmetry.schema import MEASURED_SCHEMA
 from gridmetry.session import cut_lineage
+from gridmetry.sources import csv_text
 from gridmetry.sources.csv_readings import read_readings
-from gridmetry.sources.sinks import CSV_TEXT, export_report, land_readings, read_landed, read_report, write_table
+from gridmetry.sources.sinks import export_report, land_readings, read_landed, read_report, write_table
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +132,7 @@ def write_outputs(spark: SparkSession, partials: DataFrame, quarantine_path: str
         total = F.sum(F.col(measure).cast("double")).alias("control_total")
         return rows.agg(F.count(F.lit(1)).alias("rows"), total).select(F.lit(name).alias("output"), "rows", "control_total")
 
-    csv = spark.read.options(**CSV_TEXT).option("header", True).csv
+    csv = spark.read.options(**csv_text.READ).csv
     outputs = [
         written("quarantine", spark.read.parquet(quarantine_path), "consumption_kwh"),
         written("daily_region_summary", csv(paths.daily_region_summary), "total_consumption_kwh"),

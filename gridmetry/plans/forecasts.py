@@ -31,6 +31,18 @@ def day_ahead_peak_run(partials: DataFrame, bulletins: DataFrame, out_dir: str)
     return read_report(partials.sparkSession, path, predicted.schema)
 
 
+def peak_range_forecast_run(partials: DataFrame, bulletins: DataFrame, out_dir: str) -> DataFrame:
+    """Forecast the grid's daily peak with its range; writes ``peak_ranges`` (CSV
+    by date) and ``range_quality``, and returns the forecast."""
+    daily = cut_lineage(pm.daily_features(partials))
+    ranges = forecast.peak_ranges(daily, bulletins)
+    path = os.path.join(out_dir, "peak_ranges")
+    export_report(ranges, path, ["date"])
+    written = read_report(partials.sparkSession, path, ranges.schema)
+    write_table(forecast.range_quality(written), os.path.join(out_dir, "range_quality"))
+    return written
+
+
 def regional_load_forecast_run(partials: DataFrame, bulletins: DataFrame, out_dir: str) -> DataFrame:
     """Forecast each region's hourly load; writes ``load_forecast`` and, per
     region, ``forecast_errors`` of the model and of the naive forecast."""

@@ -25,8 +25,9 @@ from gridmetry.sources.sinks import LANDED_SCHEMA, read_landed
 def upsert_into_landed(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Upsert ``batch`` (ten reading columns) into the table at ``table_path``."""
     batch = batch.select(*READING_COLUMNS).withColumn("date", cal.date_of("timestamp"))
-    dates = [r.date for r in batch.select("date").where("date is not null").distinct().collect()]
-    current = read_landed(spark, table_path).where(F.col("date").isin(dates))
+    dates = [r.date for r in batch.select("date").distinct().collect()]
+    # Readings without a timestamp have no date; they share a folder of their own.
+    current = read_landed(spark, table_path).where(cal.is_among("date", dates))
     both = current.select(*batch.columns).unionByName(batch).repartitionByRange("date", "meter_id")
     merged = latest_versions(both, key=["date", "meter_id", "timestamp"])
     staged = work_dir(spark, "upsert")

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from gridmetry.functions import calendar as cal
 from gridmetry.schema import READINGS_SCHEMA
+from gridmetry.sources import csv_text
 
 LANDED_SCHEMA = T.StructType(READINGS_SCHEMA.fields + [T.StructField("date", T.DateType())])
 
@@ -57,23 +58,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-#: How exported text is told apart from null, and kept as it is.
-CSV_TEXT = {"nullValue": "\\N", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
 def export_report(df: DataFrame, path: str, order_by: list[str]) -> None:
     """Write a report as headered CSV, rows ordered by its grain.
 
     The sort is global: part files are numbered in order and each holds a
     contiguous, ordered range, so reading them in name order gives the report
-    in grain order.  Text keeps its outer white space, and null, written as
-    ``\\N``, stays apart from empty text.
+    in grain order.  Text comes back as it is; null stays apart from empty text.
     """
     (
         df.orderBy(*order_by)
         .write.mode("overwrite")
-        .options(**CSV_TEXT)
-        .option("header", True)
+        .options(**csv_text.WRITE)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
@@ -83,9 +78,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read an exported CSV report back with its schema."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_TEXT)
-        .option("header", True)
-        .option("enforceSchema", False)
+        .options(**csv_text.READ)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .csv(path)
     )

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from gridmetry.functions import calendar as cal
 from gridmetry.operators import reports
@@ -42,12 +42,18 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _start(writer: DataStreamWriter, root: str) -> StreamingQuery:
-    return writer.option("checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start()
+def run_to_end(writer: DataStreamWriter, root: str, state_partitions: int | None = None) -> None:
+    """Process everything that has arrived, with progress kept under ``root``; a failure is raised.
 
-
-def _finish(query: StreamingQuery) -> None:
-    """Wait until everything that has arrived is processed; a failure is raised."""
+    ``state_partitions`` sets how many parts Spark's state has from the first start on.
+    """
+    spark, key = SparkSession.active(), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, state_partitions or before)  # a query takes a copy of the settings when it starts
+    try:
+        query = writer.option("checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     for p in query.recentProgress:
         log.info("stream batch %s: %s rows, %s", p["batchId"], p["numInputRows"], p["durationMs"])
@@ -73,7 +79,7 @@ def maintain_readings(
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
         apply_batch(batch, batch_id, root, report_names)
 
-    _finish(_start(readings_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), root))
+    run_to_end(readings_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle), root)
 
 
 def peak_demand_result(spark: SparkSession, root: str) -> DataFrame:
@@ -106,14 +112,7 @@ def late_arrivals_stream(
         days = batch.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         days.partitionBy("arrival_date").parquet(os.path.join(root, "late_arrivals"))
 
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, state_partitions)  # a query takes a copy of the settings when it starts
-    try:
-        query = _start(counts.writeStream.outputMode("update").foreachBatch(handle), root)
-    finally:
-        spark.conf.set(key, before)
-    _finish(query)
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(handle), root, state_partitions)
 
 
 def late_arrivals_result(spark: SparkSession, root: str) -> DataFrame:

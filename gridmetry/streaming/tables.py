@@ -83,7 +83,7 @@ def merge_arrivals(arrived: DataFrame, root: str) -> DataFrame:
     arrived = arrived.select(*READING_COLUMNS).withColumn("date", cal.date_of("timestamp"))
     dates = [r.date for r in arrived.select("date").distinct().collect()]
     # A reading without a timestamp has no date, and is kept as invalid.
-    touched = F.coalesce(F.col("date").isin([d for d in dates if d]), F.lit(None in dates))
+    touched = cal.is_among("date", dates)
     for name in ("landed", "invalid"):
         arrived = arrived.unionByName(read_maintained(spark, root, name).where(touched).select(*arrived.columns))
     by_date = arrived.repartitionByRange("date", "meter_id")

@@ -8,7 +8,7 @@ import pytest
 from gridmetry.operators import quality, reports, versions
 from gridmetry.plans.ingest import ingest_readings
 from gridmetry.sources.sinks import read_landed
-from gridmetry.streaming import jobs, tables
+from gridmetry.streaming import changes, jobs, silence, tables
 from gridmetry.streaming.tables import read_maintained
 from tests.fixtures import readings
 
@@ -146,3 +146,31 @@ def test_replay_after_a_failure_between_tables(spark, scratch, monkeypatch):
     clean = quality.clean_readings(versions.latest_versions(_all_rows(spark)))
     want = sorted(reports.hourly_grid_load(clean).collect())
     assert sorted(read_maintained(spark, root, "hourly_grid_load").collect()) == want
+
+
+def test_consumption_changes_resume_and_add_up(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "changes")
+    for i, rows in enumerate(FILES):
+        _write_file(spark, feed, i, rows)
+        changes.consumption_changes_stream(spark, os.path.join(feed, "*"), root)
+    got = changes.consumption_changes(spark, root).collect()
+    assert sorted((str(r.arrival_date), str(r.date), r.region, r.change_kwh) for r in got if r.region) == [
+        ("2025-01-02", "2025-01-01", "Ardmere", 3.0),
+        ("2025-01-09", "2025-01-01", "Ardmere", 1.5),
+        ("2025-01-10", "2025-01-01", "Ardmere", -1.75),
+    ]
+    assert [(str(r.arrival_date), r.change_kwh) for r in got if r.region is None] == [("2025-01-03", 4.0)]
+
+
+def test_silences_are_seen_while_they_last(spark, scratch):
+    def messages(*days):
+        return [("2025-01-01 10:00:00", m, "r", 1.0, 0, f"2025-01-{d:02d} 01:00:00") for m, d in days]
+
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "silence")
+    seen = []
+    for i, rows in enumerate([messages(("A", 1), ("B", 1), ("B", 1), ("B", 3)), messages(("B", 5)), messages(("A", 9), ("B", 6))]):
+        _write_file(spark, feed, i, rows)
+        silence.silent_meters_stream(spark, os.path.join(feed, "*"), root)
+        rows = silence.silent_meters(spark, root).collect()
+        seen.append(sorted((r.meter_id, r.silent_from.day, r.silent_until and r.silent_until.day) for r in rows))
+    assert seen == [[], [("A", 1, None)], [("A", 1, 9), ("B", 6, None)]]
