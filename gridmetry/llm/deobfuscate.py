@@ -30,14 +30,17 @@ SEPARATORS = ".-_*~'’,:;/ \t\n"
 SUBSTITUTED, SEPARATED, REPEATED = 1.0, 0.5, 0.5
 #: Costs of reading a separator as a word's end: passages are read with few and with many words.
 PARTED = (0.0, 2.0)
-#: Disguised words are shorter than this; longer tokens are keys, addresses and the like.
-LONGEST = 32
+#: Characters that a disguised word takes at most, once its repetitions are cut to three.
+#: Longer tokens are read in parts that overlap by as much.
+LONGEST = 64
 
 #: Single letters with one separator between each: "s t u p i d".
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
 #: What stands between punctuation inside a token: the words of "you,idiot" or "you/1d10t".
 PIECES = re.compile(r"[^\W_]{2,}")
 TRIPLED = re.compile(r"([^\W\d_])\1\1")
+#: More than three of a character, or of a character with a separator after it, say no more than three.
+REPETITION = re.compile(r"((.)[ .*_-]?)\1{3,}")
 EDGES = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c not in "@$") + "¿¡«»“”„…"
 
 #: Character classes of the model: word edge, a to z, any byte of another letter.
@@ -64,6 +67,12 @@ def count_trigrams(docs: DataFrame) -> np.ndarray:
     return counts
 
 
+def parts(token: str) -> list[str]:
+    """A disguised token without long repetitions, in overlapping parts if it is long."""
+    short = REPETITION.sub(r"\1\1\1", token)
+    return [short[at : at + 2 * LONGEST] for at in range(0, max(1, len(short) - LONGEST), LONGEST)]
+
+
 class Decoder:
     """Restores disguised words under the trigram counts of a corpus."""
 
@@ -93,7 +102,7 @@ class Decoder:
                         state, total = (a, b), cost + price
                     if total < step.get(state, (math.inf, ""))[0]:
                         step[state] = (total, read + letter)
-            best, previous = step, ch
+            best, previous = step, previous if ch in SEPARATORS else ch
         return min((cost + self.cost[a][b][0], read) for (a, b), (cost, read) in best.items())[1]
 
     def words(self, text: str | None) -> set[str]:
@@ -102,17 +111,12 @@ class Decoder:
         plain = {w.strip(EDGES) for w in low.split()}
         parted = [w for w in plain if not w.isalnum()]
         plain.update(piece for w in parted for piece in PIECES.findall(w))
-        odd = [w for w in plain if not w.isalpha() and len(w) < LONGEST]
+        odd = [w for w in plain if not w.isalpha()]
         if TRIPLED.search(low):
-            odd += [w for w in plain if w.isalpha() and len(w) < LONGEST and TRIPLED.search(w)]
-        spaced = [m[0] for m in SPACED.finditer(low)]
-        odd += [run for run in spaced if len(run) < 2 * LONGEST]
-        plain.update(self.decode(w) for w in odd if any(map(str.isalpha, w)))
-        # Parts of a long run overlap by as much as a disguised word may take.
-        for run in spaced:
-            for at in range(0, max(1, len(run) - 2 * LONGEST), 2 * LONGEST):
-                part = run[at : at + 4 * LONGEST]
-                if any(map(str.isalpha, part)):
-                    plain.update(w for cost in PARTED for w in self.decode(part, cost).split())
+            odd += [w for w in plain if w.isalpha() and TRIPLED.search(w)]
+        spaced = [part for m in SPACED.finditer(low) for part in parts(m[0]) if any(map(str.isalpha, part))]
+        odd = [part for w in odd for part in parts(w) if any(map(str.isalpha, part))]
+        plain.update(self.decode(part) for part in odd + spaced)
+        plain.update(w for part in spaced for cost in PARTED for w in self.decode(part, cost).split())
         plain.discard("")
         return plain

@@ -9,6 +9,8 @@ totals meet the targets with little change to how often each one is used.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from gridmetry.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 #: Labelled documents of each domain that the classifier is fitted on, at most.
 SAMPLE = 4_000
 #: Buckets that words are hashed into.
@@ -38,9 +42,10 @@ class DomainModel:
     """Posteriors over ``domains``, learned from labelled (doc_id, domain) rows.
 
     A multinomial logistic regression on hashed word presence is fitted on up
-    to SAMPLE documents of each domain, chosen by a hash of their id.  With
-    fewer than two domains among them, every posterior is the domains' share of
-    the labels, or even without labels.
+    to SAMPLE documents of each domain, chosen by a hash of their id.  They are
+    weighted by the domains' shares of all labelled documents, so that the
+    posteriors of many documents add up to their labels.  With fewer than two
+    domains, every posterior is the domains' share, or even without labels.
     """
 
     def __init__(self, docs: DataFrame, labelled: DataFrame, domains: list[str]) -> None:
@@ -49,6 +54,8 @@ class DomainModel:
         number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
         named = labelled.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains))
         known = named.groupBy("doc_id").agg(F.min(number).cast("double").alias("_class"))
+        known = cut_lineage(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        labels = dict(known.groupBy("_class").count().collect())
         chosen = known.where("false")
         for k in range(self.size):
             chosen = chosen.unionByName(known.where(F.col("_class") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
@@ -56,16 +63,16 @@ class DomainModel:
         sample = self.hashed.transform(sample.select("_class", _words("text").alias("_words")))
         sample = cut_lineage(sample.select("_class", "_features"))
         sizes = dict(sample.groupBy("_class").count().collect())
-        total = sum(sizes.values())
-        self.even = [sizes.get(float(k), 0) / total if total else 1 / self.size for k in range(self.size)]
+        total = sum(labels.values())
+        self.even = [labels.get(float(k), 0) / total if total else 1 / self.size for k in range(self.size)]
         self.classifier = None
         if len(sizes) > 1:
-            balance = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, total / n)])
+            shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, labels[k] / n)])
             self.classifier = LogisticRegression(
                 featuresCol="_features", labelCol="_class", weightCol="_weight", probabilityCol="_probability",
                 predictionCol="_prediction", rawPredictionCol="_raw", family="multinomial",
-                maxIter=20, regParam=0.01, standardization=False,
-            ).fit(sample.withColumn("_weight", F.element_at(balance, F.col("_class"))))
+                maxIter=50, regParam=0.002, standardization=False,
+            ).fit(sample.withColumn("_weight", F.element_at(shares, F.col("_class"))))
 
     def add_posteriors(self, docs: DataFrame) -> DataFrame:
         """Add ``tokens``, the words between white space, and ``posterior``, an
@@ -91,7 +98,7 @@ def fit_steps(members: DataFrame, targets: list[float]) -> list[list[float]]:
     at 0 (see :func:`rate`).  The weights are the inverse second moments of the
     domains over the rows that still have a rate, so a few steps suffice; steps
     shorten when the remainder grows.  Where no rates meet the targets, the
-    nearest totals are approached.
+    nearest totals are approached and a warning says how far off they are.
     """
     domains = range(len(targets))
     total = members.agg(F.sum("tokens")).first()[0] or 0
@@ -102,7 +109,7 @@ def fit_steps(members: DataFrame, targets: list[float]) -> list[list[float]]:
     pairs = [(i, j) for i in domains for j in domains]
     steps: list[list[float]] = []
     now, length, before = F.col("rate"), 1.0, np.inf
-    while len(steps) < STEPS:
+    while True:
         used = F.when(now > 0, 1.0).otherwise(0.0)
         sums = rows.withColumn("now", now).withColumn("used", used).agg(
             *[F.sum(F.col("now") * F.col(f"s{k}")) for k in domains],
@@ -111,15 +118,17 @@ def fit_steps(members: DataFrame, targets: list[float]) -> list[list[float]]:
         sums = np.array(sums.first(), float)
         remainder, moments = sums[: len(targets)] - targets, sums[len(targets) :].reshape(len(targets), -1)
         off = np.abs(remainder).max()
-        if off <= TOLERANCE or abs(before - off) <= STALLED * off or not moments.any():
-            break
+        if off <= TOLERANCE:
+            return steps
+        if len(steps) == STEPS or abs(before - off) <= STALLED * off or not moments.any():
+            log.warning("a domain's share of all tokens is %.3g off its target after %d steps", off, len(steps))
+            return steps
         length, before = (length / 2 if off > before else min(1.0, 2 * length)), off
         pull = (length * np.linalg.solve(moments + np.eye(len(targets)) * np.trace(moments) * 1e-9, remainder)).tolist()
         steps.append([p / total for p in pull])
         now = F.greatest(F.lit(0.0), now - sum((F.col(f"s{k}") * pull[k] for k in domains), F.lit(0.0)))
         if len(steps) % STORED_EVERY == 0:
             rows, now = cut_lineage(rows.withColumn("rate", now)), F.col("rate")
-    return steps
 
 
 def rate(steps: list[list[float]]) -> Column:

@@ -31,7 +31,9 @@ CHUNK, SLICE = 16 << 20, 48 << 20
 RUN = np.dtype([("gram", "<u8"), ("doc", "<u4"), ("at", "<u4"), ("n", "<u4")])
 MESSAGE = "place bigint, chunk bigint, runs binary, extra binary"
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-_PLACE = np.uint64((1 << 28) - 1)
+#: Symbols of a text that are looked at together: a position shares 64 bits with a hash.
+BLOCK = 1 << 28
+_PLACE = np.uint64(BLOCK - 1)
 
 
 def mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -52,10 +54,16 @@ def grams(symbols: np.ndarray, length: int) -> np.ndarray:
     return h if n == length else mix(h[: len(h) - (length - n)], h[length - n :])
 
 
-def runs_of(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:
+def runs_of(symbols: np.ndarray, window: int, gram: int, block: int = BLOCK) -> np.ndarray:
     """The runs of neighbouring windows that share their least gram."""
-    if len(symbols) < window:
-        return np.empty(0, RUN)
+    found = [np.empty(0, RUN)]
+    for at in range(0, len(symbols) - window + 1, block - window + 1):
+        found.append(_runs_in_block(symbols[at : at + block], window, gram))
+        found[-1]["at"] += np.uint32(at)
+    return np.concatenate(found)
+
+
+def _runs_in_block(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:
     g = grams(symbols, gram)
     # The position in the low bits makes the first of equal grams the least.
     least = (g & ~_PLACE) | np.arange(len(g), dtype=np.uint64)

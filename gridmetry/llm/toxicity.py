@@ -21,8 +21,8 @@ from gridmetry.session import cut_lineage
 SAMPLE = 10_000
 #: Word beginnings that count as features, in characters, besides whole words.
 STEMS = range(4, 9)
-#: Toxic training documents that must hold a feature, and the features kept.
-LEAST_DOCUMENTS, LEXICON = 3, 50_000
+#: Toxic training documents that must hold a feature.
+LEAST_DOCUMENTS = 3
 #: The words that decide a document's score.
 DECISIVE = 3
 THRESHOLD = 0.7
@@ -82,11 +82,11 @@ def _sample(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _evidence(counts: DataFrame, sizes: dict[int, int]) -> dict[str, float]:
-    """Smoothed log-odds of features that favour toxic texts."""
+    """Smoothed log-odds of features that favour toxic texts; the sample bounds their number."""
     toxic, clean = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
     odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
     kept = counts.where(F.col("toxic") >= LEAST_DOCUMENTS).withColumn("odds", odds).where("odds > 2")
-    return {f: e for f, e in kept.orderBy(F.desc("odds"), "feature").limit(LEXICON).select("feature", "odds").collect()}
+    return {f: e for f, e in kept.select("feature", "odds").collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
