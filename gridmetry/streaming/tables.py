@@ -1,16 +1,15 @@
-"""Readings tables that a stream keeps up to date by date.
-
-Each micro-batch reads the latest versions of the dates it touches, merges its
-own rows by (meter, hour) and replaces those dates in every table: ``landed``,
-``invalid``, ``quarantine`` and the chosen reports.  All of it is ordinary batch
-code on built-in operators, so a stream and a batch run give the same rows.
-Late and corrected readings need no watermark, and a table never holds more
-than one copy of a date.
-
-The merged rows are staged first.  A batch that failed while tables were being
-replaced finds them complete when it is replayed and applies them again; one
-that failed earlier has changed no table.  Merging the same rows twice changes
-nothing, so nothing is lost or counted twice.
+"""Readings tables that a stream keeps up to date.
+
+A micro-batch appends its rows to the folder ``versions`` and nothing is
+rewritten: ``landed`` is the latest version of each reading, taken when it is
+read.  The smaller tables, ``invalid``, ``quarantine`` and the chosen reports,
+get new rows for the dates that the batch touches, worked out from those dates'
+latest versions; a reader takes each date from the newest batch that touched it.
+All of it is ordinary batch code on built-in operators, so a stream and a batch
+run give the same rows.  Late and corrected readings need no watermark.
+
+Every batch has folders of its own, which a replay replaces.  The list of dates
+is written last and makes the batch count, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -21,18 +20,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridmetry.functions import calendar as cal
 from gridmetry.operators import reports
 from gridmetry.operators.quality import invalid_reason
 from gridmetry.operators.versions import latest_versions
 from gridmetry.schema import FLAG_FAULTY, FLAG_GOOD, READING_COLUMNS
-from gridmetry.session import path_exists, remove_made_folder
+from gridmetry.session import path_exists
 from gridmetry.sources.sinks import LANDED_SCHEMA
 
-#: Latest versions with their date and, if invalid, the reason.
-STAGED_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+READING_AND_DATE = ["date", "meter_id", "timestamp"]
 
 
 class Table(NamedTuple):
@@ -48,10 +45,9 @@ def fault_counts(faulty: DataFrame) -> DataFrame:
 
 
 def reading_tables() -> dict[str, Table]:
-    """The tables that every stream keeps."""
+    """The tables that every stream keeps besides ``landed``."""
     valid = F.col("reason") == ""
     return {
-        "landed": Table(valid, lambda rows: rows.drop("reason")),
         "invalid": Table(~valid, lambda rows: rows),
         "quarantine": Table(valid & (F.col("fault_flag") == FLAG_FAULTY), lambda rows: rows.drop("reason")),
     }
@@ -67,55 +63,53 @@ def report_tables() -> dict[str, Table]:
     }
 
 
+def _with_reason(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reason", invalid_reason()).select(*LANDED_SCHEMA.names, "reason")
+
+
+def _batches(spark: SparkSession, root: str, name: str, columns: str) -> DataFrame:
+    """Rows of all batches of a table, with their ``batch_id``."""
+    path, schema = os.path.join(root, name), f"{columns}, batch_id int"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LANDED_SCHEMA)
+    return _batches(spark, root, "versions", f"{fields}, month string")
+
+
+def write_part(rows: DataFrame, root: str, name: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows of a table, replacing those of an earlier try."""
+    rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(root, name, f"batch_id={int(batch_id)}"))
+
+
 def read_maintained(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A maintained table as it stands; empty before the first batch."""
+    if name == "landed":
+        latest = _with_reason(latest_versions(_versions(spark, root), key=READING_AND_DATE))
+        return latest.where("reason = ''").drop("reason")
     table = (reading_tables() | report_tables())[name]
-    schema = table.build(spark.createDataFrame([], STAGED_SCHEMA)).schema
-    path = os.path.join(root, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def merge_arrivals(arrived: DataFrame, root: str) -> DataFrame:
-    """Latest versions of all readings on the dates that ``arrived`` touches."""
-    spark = arrived.sparkSession
-    arrived = arrived.select(*READING_COLUMNS).withColumn("date", cal.date_of("timestamp"))
-    dates = [r.date for r in arrived.select("date").distinct().collect()]
-    # A reading without a timestamp has no date, and is kept as invalid.
-    touched = cal.is_among("date", dates)
-    for name in ("landed", "invalid"):
-        arrived = arrived.unionByName(read_maintained(spark, root, name).where(touched).select(*arrived.columns))
-    by_date = arrived.repartitionByRange("date", "meter_id")
-    latest = latest_versions(by_date, key=["date", "meter_id", "timestamp"])
-    return latest.withColumn("reason", invalid_reason()).select(*STAGED_SCHEMA.names)
-
-
-def replace_dates(rows: DataFrame, path: str, emptied: list) -> None:
-    """Replace the dates of ``rows`` in the table at ``path``, and empty the
-    dates in ``emptied``, which have no rows left."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
-    for date in emptied:
-        folder = os.path.join(path, f"date={date}")
-        if path_exists(rows.sparkSession, folder):
-            rows.drop("date").limit(0).write.mode("overwrite").parquet(folder)
+    empty = table.build(_with_reason(spark.createDataFrame([], LANDED_SCHEMA)))
+    rows = _batches(spark, root, name, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.schema))
+    newest = _batches(spark, root, "dates", "date date").groupBy(F.col("date").alias("_date")).agg(F.max("batch_id").alias("_batch"))
+    current = rows["date"].eqNullSafe(newest["_date"]) & (rows["batch_id"] == newest["_batch"])
+    return rows.join(newest, current, "left_semi").select(*empty.columns)
 
 
 def apply_batch(arrived: DataFrame, batch_id: int, root: str, report_names: tuple[str, ...] = ()) -> None:
     """Bring the tables under ``root`` up to date with one micro-batch."""
     spark = arrived.sparkSession
-    staged = os.path.join(root, "staged", f"batch_id={int(batch_id)}")
-    replayed = path_exists(spark, os.path.join(staged, "_SUCCESS"))
-    if not replayed:
-        merge_arrivals(arrived, root).write.mode("overwrite").parquet(staged)
-    latest = spark.read.schema(STAGED_SCHEMA).parquet(staged)
-
-    tables = reading_tables() | {name: report_tables()[name] for name in report_names}
-    # One row per date touched: does each table have rows on it?
-    has_rows = [F.coalesce(F.bool_or(t.where), F.lit(False)).alias(name) for name, t in tables.items()]
-    dates = latest.groupBy("date").agg(*has_rows).collect()
-    for name, table in tables.items():
-        emptied = [d.date for d in dates if d.date and not d[name]]
-        replace_dates(table.build(latest.where(table.where)), os.path.join(root, name), emptied)
-    if not replayed:
-        remove_made_folder(spark, staged)
+    dated = arrived.select(*READING_COLUMNS).withColumn("date", cal.date_of("timestamp"))
+    by_date = latest_versions(dated.repartitionByRange("date", "meter_id"), key=READING_AND_DATE)
+    # Rows lie by month and in order of their dates: a reader skips other months by folder, other dates by statistics.
+    write_part(by_date.withColumn("month", F.date_format("date", "yyyy-MM")).sortWithinPartitions("month", "date"), root, "versions", batch_id, ("month",))
+
+    versions = _versions(spark, root).where(F.col("batch_id") <= batch_id)
+    touched = versions.where(F.col("batch_id") == batch_id).select("month", "date").distinct().collect()
+    months, dates = {r.month for r in touched}, [r.date for r in touched]
+    current = versions.where(cal.is_among("month", list(months)) & cal.is_among("date", dates))
+    latest = _with_reason(latest_versions(current, key=READING_AND_DATE)).persist()
+    for name, table in (reading_tables() | {name: report_tables()[name] for name in report_names}).items():
+        write_part(table.build(latest.where(table.where)), root, name, batch_id)
+    write_part(spark.createDataFrame([(d,) for d in dates], "date date").coalesce(1), root, "dates", batch_id)
+    latest.unpersist()

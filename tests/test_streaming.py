@@ -129,15 +129,15 @@ def test_replay_after_a_failure_between_tables(spark, scratch, monkeypatch):
     root = os.path.join(scratch, "tables")
     first, second = readings(spark, FILES[0]), readings(spark, FILES[1] + FILES[2])
     tables.apply_batch(first, 0, root, ("hourly_grid_load",))
-    replace, calls = tables.replace_dates, []
+    write, calls = tables.write_part, []
 
-    def fail_on_second_table(rows, path, emptied):
-        calls.append(path)
-        if len(calls) == 2:
+    def fail_on_third_table(rows, root, name, *rest):
+        calls.append(name)
+        if len(calls) == 3:
             raise OSError("made up for the test")
-        replace(rows, path, emptied)
+        write(rows, root, name, *rest)
 
-    monkeypatch.setattr(tables, "replace_dates", fail_on_second_table)
+    monkeypatch.setattr(tables, "write_part", fail_on_third_table)
     with pytest.raises(OSError):
         tables.apply_batch(second, 1, root, ("hourly_grid_load",))
     monkeypatch.undo()
@@ -174,3 +174,15 @@ def test_silences_are_seen_while_they_last(spark, scratch):
         rows = silence.silent_meters(spark, root).collect()
         seen.append(sorted((r.meter_id, r.silent_from.day, r.silent_until and r.silent_until.day) for r in rows))
     assert seen == [[], [("A", 1, None)], [("A", 1, 9), ("B", 6, None)]]
+
+
+def test_a_late_reading_writes_little(spark, scratch):
+    days = [(f"2025-01-{d:02d} {h:02d}:00:00", f"K-{m}", "r", 1.0, 0, "2025-02-01 00:00:00") for d in range(1, 29) for h in range(24) for m in range(20)]
+    tables.apply_batch(readings(spark, days), 0, scratch, ("hourly_grid_load",))
+    late = readings(spark, [("2025-01-05 10:00:00", "K-3", "r", 5.0, 0, "2025-02-02 00:00:00")])
+    tables.apply_batch(late, 1, scratch, ("hourly_grid_load",))
+    written = {name: spark.read.parquet(os.path.join(scratch, name, "batch_id=1")).count() for name in ("versions", "hourly_grid_load", "dates")}
+    assert written == {"versions": 1, "hourly_grid_load": 24, "dates": 1}
+    loads = {(r.date.day, r.hour): r.total_grid_load_kwh for r in read_maintained(spark, scratch, "hourly_grid_load").collect()}
+    assert len(loads) == 28 * 24 and loads.pop((5, 10)) == 24.0 and set(loads.values()) == {20.0}
+    assert read_maintained(spark, scratch, "landed").count() == len(days)
