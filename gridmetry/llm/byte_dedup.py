@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetry.llm.repeats import Exchange, by_doc, covered, grams, in_company, intervals, mix, repeated_grams, runs_of, spread
+from gridmetry.llm.repeats import Exchange, by_doc, covered, grams, in_company, intervals, mix, repeated_grams, spread
 from gridmetry.llm.suffixes import suffix_order
 
 LENGTH, GRAM = 200, 64
@@ -76,14 +76,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     gram = min(GRAM, length)
     texts = Exchange(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
 
-    def scan(ids: list, texts: pa.ChunkedArray) -> np.ndarray:
-        found = []
-        for n, t in enumerate(texts):
-            runs = runs_of(_symbols(t.as_py()), length, gram)
-            runs["doc"] = n
-            found.append(runs)
-        return np.concatenate(found)
-
     def whole_runs(ids: list, texts: pa.ChunkedArray, runs: np.ndarray, _: bytes) -> tuple:
         """A run's first and last window, which overlap, stand for all it covers."""
         content = np.empty(len(runs), np.uint64)
@@ -143,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    runs = texts.meet(texts.send(scan), repeated_grams)
+    runs = texts.meet(texts.send(lambda _, text: _symbols(text), length, gram), repeated_grams)
     runs = texts.meet(texts.answer(runs, whole_runs), compare_runs)
     runs = texts.meet(texts.answer(runs, contents), compare_contents)
     return texts.finish(runs, cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

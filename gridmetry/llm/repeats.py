@@ -7,6 +7,9 @@ prefixes, and only those that still have company go on.
 
 * Each window is represented by the least of its short grams.  Neighbouring
   windows mostly share it and form a run; equal windows have equal grams.
+* Grams that very many runs share, those of a line that a third of all texts
+  have, represent only windows without any other.  The text around such a line
+  then spreads its windows over all slices.
 * Runs meet by gram in *slices* of the corpus, and those without company end.
 * What remains is compared by whole windows, in the same slices.
 
@@ -27,6 +30,11 @@ from pyspark.sql import functions as F
 #: Characters of text in a chunk, and those whose runs meet in a slice, on average.
 CHUNK, SLICE = 16 << 20, 48 << 20
 
+#: How often a gram occurs before it counts as frequent, in all and in a chunk at least.
+FREQUENT, OFTEN = 1 << 14, 16
+#: Grams looked at together when they are counted.
+COUNTED = 1 << 20
+
 #: Windows ``at`` to ``at + n - 1`` of text number ``doc`` in a chunk, which share the gram.
 RUN = np.dtype([("gram", "<u8"), ("doc", "<u4"), ("at", "<u4"), ("n", "<u4")])
 MESSAGE = "place bigint, chunk bigint, runs binary, extra binary"
@@ -54,19 +62,40 @@ def grams(symbols: np.ndarray, length: int) -> np.ndarray:
     return h if n == length else mix(h[: len(h) - (length - n)], h[length - n :])
 
 
-def runs_of(symbols: np.ndarray, window: int, gram: int, block: int = BLOCK) -> np.ndarray:
-    """The runs of neighbouring windows that share their least gram."""
+class Grams:
+    """A set of grams that arrays can be looked up in."""
+
+    def __init__(self, known: list[int]) -> None:
+        self.known = np.sort(np.array(known, np.int64).view(np.uint64))
+        self.ends = np.zeros(1 << 16, bool)
+        self.ends[self.known & np.uint64(0xFFFF)] = True
+
+    def places(self, g: np.ndarray) -> np.ndarray:
+        """Where ``g`` holds one of them."""
+        at = np.flatnonzero(self.ends[g & np.uint64(0xFFFF)]) if len(self.known) else np.empty(0, np.int64)
+        near = np.minimum(np.searchsorted(self.known, g[at]), len(self.known) - 1)
+        return at[self.known[near] == g[at]] if len(at) else at
+
+
+NONE = Grams([])
+
+
+def runs_of(symbols: np.ndarray, window: int, gram: int, frequent: Grams = NONE, block: int = BLOCK) -> np.ndarray:
+    """The runs of neighbouring windows that share their least gram; a frequent
+    one counts as greater than all others."""
     found = [np.empty(0, RUN)]
     for at in range(0, len(symbols) - window + 1, block - window + 1):
-        found.append(_runs_in_block(symbols[at : at + block], window, gram))
+        found.append(_runs_in_block(symbols[at : at + block], window, gram, frequent))
         found[-1]["at"] += np.uint32(at)
     return np.concatenate(found)
 
 
-def _runs_in_block(symbols: np.ndarray, window: int, gram: int) -> np.ndarray:
+def _runs_in_block(symbols: np.ndarray, window: int, gram: int, frequent: Grams) -> np.ndarray:
     g = grams(symbols, gram)
+    order = g >> np.uint64(1)
+    order[frequent.places(g)] |= np.uint64(1 << 63)
     # The position in the low bits makes the first of equal grams the least.
-    least = (g & ~_PLACE) | np.arange(len(g), dtype=np.uint64)
+    least = (order & ~_PLACE) | np.arange(len(g), dtype=np.uint64)
     n, width = 1, window - gram + 1
     while 2 * n <= width:
         least, n = np.minimum(least[:-n], least[n:]), 2 * n
@@ -165,18 +194,50 @@ class Exchange:
 
     def __init__(self, docs: DataFrame) -> None:
         size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-        self.slices = 1 + size // SLICE
+        self.slices, self.chunks = 1 + size // SLICE, 1 + size // CHUNK
         mark = F.xxhash64("text")
-        chunk: Column = F.pmod(F.xxhash64("doc_id", mark), F.lit(1 + size // CHUNK))
+        chunk: Column = F.pmod(F.xxhash64("doc_id", mark), F.lit(self.chunks))
         self.texts = docs.select(chunk.alias("chunk"), mark.alias("mark"), "doc_id", "text").groupBy("chunk")
 
-    def send(self, scan: Callable[[list, pa.ChunkedArray], np.ndarray]) -> DataFrame:
-        """First round: the runs that ``scan`` finds in each chunk's texts."""
-
-        slices = self.slices
+    def frequent(self, symbols: Callable[[object, str], np.ndarray], gram: int) -> Grams:
+        """Grams that occur about FREQUENT times or more.  A chunk reports those
+        with half its share of that, so few numbers reach the driver."""
+        least = max(OFTEN, FREQUENT // (2 * self.chunks))
+
+        def count(key: tuple, table: pa.Table) -> pa.Table:
+            def batches() -> Iterator[np.ndarray]:
+                held, size = [], 0
+                for doc_id, t in zip(table["doc_id"].to_pylist(), table["text"], strict=True):
+                    s = symbols(doc_id, t.as_py())
+                    if len(s) >= gram:
+                        held.append(grams(s, gram))
+                        size += len(held[-1])
+                    if size >= COUNTED:
+                        yield np.concatenate(held)
+                        held, size = [], 0
+                yield np.concatenate([np.empty(0, np.uint64), *held])
+
+            # Grams are first counted by their low bits alone, which rules out nearly all.
+            low = np.uint64(4 * COUNTED - 1)
+            about = sum(np.bincount((g & low).view(np.int64), minlength=4 * COUNTED) for g in batches())
+            likely = np.concatenate([g[about[g & low] >= least] for g in batches()])
+            found, n = np.unique(likely, return_counts=True)
+            return pa.table({"gram": pa.array(found[n >= least].view(np.int64)), "n": pa.array(n[n >= least].astype(np.int64))})
+
+        counts = self.texts.applyInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+        return Grams([r.gram for r in counts.where(F.col("n") >= FREQUENT // 2).collect()])
+
+    def send(self, symbols: Callable[[object, str], np.ndarray], window: int, gram: int) -> DataFrame:
+        """First round: the runs of each chunk's texts, whose ``symbols`` depend on doc_id and text."""
+
+        slices, frequent = self.slices, self.frequent(symbols, gram)
 
         def step(key: tuple, table: pa.Table) -> pa.Table:
-            return _deal(slices, key[0].as_py(), scan(*_ordered(table)), np.empty(0))
+            found = [np.empty(0, RUN)]
+            for n, (doc_id, t) in enumerate(zip(*_ordered(table), strict=True)):
+                found.append(runs_of(symbols(doc_id, t.as_py()), window, gram, frequent))
+                found[-1]["doc"] = n
+            return _deal(slices, key[0].as_py(), np.concatenate(found), np.empty(0))
 
         return self.texts.applyInArrow(step, MESSAGE)
 

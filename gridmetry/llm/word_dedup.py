@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gridmetry.llm.repeats import Exchange, by_doc, covered, grams, intervals, repeated_grams, runs_of, spread
+from gridmetry.llm.repeats import Exchange, by_doc, covered, grams, intervals, repeated_grams, spread
 
 WINDOW, PREFIX = 13, 5
 
@@ -37,13 +37,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     prefix = min(PREFIX, window)
     texts = Exchange(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
 
-    def scan(ids: list, texts: pa.ChunkedArray) -> np.ndarray:
-        found = []
-        for n, (doc_id, t) in enumerate(zip(ids, texts, strict=True)):
-            runs = runs_of(_symbols(_words(t.as_py())) if doc_id is not None else np.empty(0, np.uint64), window, prefix)
-            runs["doc"] = n
-            found.append(runs)
-        return np.concatenate(found)
+    def symbols(doc_id: int | None, text: str) -> np.ndarray:
+        return _symbols(_words(text)) if doc_id is not None else np.empty(0, np.uint64)
 
     def windows(ids: list, texts: pa.ChunkedArray, runs: np.ndarray, _: bytes) -> tuple:
         """The run's document, then the hashes of its windows."""
@@ -85,6 +80,6 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         columns = zip(*rows, strict=True) if rows else [()] * 4
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "n_words", "n_removed", "kept"])
 
-    runs = texts.meet(texts.send(scan), repeated_grams)
+    runs = texts.meet(texts.send(symbols, window, prefix), repeated_grams)
     runs = texts.meet(texts.answer(runs, windows), compare)
     return texts.finish(runs, cut, "doc_id bigint, n_words bigint, n_removed bigint, kept binary")
