@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gridmetry.llm.stored import Stored
+
 #: Queries sent to the tasks at a time.
 QUERY_BLOCK = 4096
 #: Dimensions accumulated between two rounds of pruning.
@@ -70,8 +72,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     of it; further copies of that row are.  Repeated queries have results each,
     told apart by query_no.
 
-    Queries go to the tasks in blocks of QUERY_BLOCK.  Each task keeps k rows
-    per query, so what is shuffled doesn't grow with the candidates' number.
+    Queries go to the tasks in blocks of QUERY_BLOCK, one after the other, so the
+    driver and the tasks hold one block at a time.  Each task keeps k rows per
+    query, so what is shuffled doesn't grow with the candidates' number.
     """
     spark = vectors.sparkSession
     wanted = vectors.where("vec_id is not null and vector is not null").select("vec_id", "vector")
@@ -99,7 +102,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _scan_block(vectors: DataFrame, block: list[tuple[int, int, list[int]]], k: int) -> DataFrame:
-    """The k + 1 best of each partition for each query, its own row included."""
+    """The k + 1 best of each partition for each query, its own row included, as a stored table."""
     shared = vectors.sparkSession.sparkContext.broadcast(
         [(n, vec_id, np.asarray(vector, np.float64)) for n, vec_id, vector in block]
     )
@@ -139,4 +142,6 @@ def _scan_block(vectors: DataFrame, block: list[tuple[int, int, list[int]]], k:
         ]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_no", "query_id", "vec_id", "score", "own"])
 
-    return vectors.mapInArrow(scan, FOUND)
+    found = Stored(vectors.mapInArrow(scan, FOUND), "nearest-vectors").frame
+    shared.destroy()
+    return found
