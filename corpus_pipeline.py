@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetry.llm import decontaminate, jobs, mixing, secrets, simhash, toxicity
-from gridmetry.session import work_dir
+from gridmetry.session import remove_made_folder, work_dir
 from gridmetry.sources.tables import table_path
 
 
@@ -58,10 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Apply all stages to the documents; the result has their columns, rate and copies."""
-    docs = spark.read.parquet(table_path(table_dir, "documents"))
+    """Apply all stages to the documents; the result has their columns, rate and copies.
+
+    A stage's output goes once the next stage has written its own.
+    """
+    docs, done = spark.read.parquet(table_path(table_dir, "documents")), None
     for name, stage in STAGES:
         path = work_dir(spark, f"corpus-{name}")
         stage(spark, docs, table_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if done:
+            remove_made_folder(spark, done)
+        done = path
     return docs
