@@ -25,8 +25,8 @@ from gridmetry.llm.stored import Stored
 
 #: Whatever stands between words: ASCII characters but for digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Characters of text that are split at a time.
-PIECE = 1 << 20
+#: Characters of text that are split at a time; longer ones take more time a word.
+PIECE = 1 << 14
 
 Word = tuple[str, tuple[int, int]]
 
@@ -43,7 +43,7 @@ def split_words(text: str, piece: int = PIECE) -> Iterator[list[Word]]:
         step = size
         if at + size < len(text) and found and found[-1][1][1] == size:
             step = found.pop()[1][0]
-        yield [(word, (at + start, at + end)) for word, (start, end) in found]
+        yield [(word, (at + start, at + end)) for word, (start, end) in found] if at else found
         at, size = at + step, (piece if step else 2 * size)
 
 
@@ -56,12 +56,13 @@ def hash_runs(pieces: Iterator[list[Word]], longest: int, buckets: int) -> tuple
     n, carried, hashes = 0, [], []
     for found in pieces:
         words = carried + [word.encode() for word, _ in found]
-        line = memoryview(b" ".join(words))
-        ends = list(accumulate((len(w) + 1 for w in words), initial=-1))[1:]
-        starts = [end - len(w) for end, w in zip(ends, words)]
-        for run in range(1, longest + 1):
+        line, sizes = b" ".join(words), np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes + 1) - 1
+        starts, ends = (ends - sizes).tolist(), ends.tolist()
+        hashes.append(list(map(crc32, words[len(carried) :])))
+        for run in range(2, longest + 1):
             last = max(len(carried), run - 1)
-            hashes.append([crc32(line[a:b]) for a, b in zip(starts[last - run + 1 :], ends[last:])])
+            hashes.append(list(map(crc32, map(line.__getitem__, map(slice, starts[last - run + 1 :], ends[last:])))))
         n += len(found)
         carried = words[-(longest - 1) :] if longest > 1 else []
     flat = np.concatenate([np.asarray(h, np.uint32) for h in hashes]) if hashes else np.empty(0, np.uint32)
