@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: Characters of text in a chunk, and those whose runs meet in a slice, on average.
 CHUNK, SLICE = 16 << 20, 48 << 20
 
-#: How often a gram occurs before it counts as frequent, in all and in a chunk at least.
+#: How often a gram occurs before it counts as frequent, in all and in a block of CHUNK characters at least.
 FREQUENT, OFTEN = 1 << 14, 16
 #: Grams looked at together when they are counted.
 COUNTED = 1 << 20
@@ -194,38 +194,50 @@ class Exchange:
 
     def __init__(self, docs: DataFrame) -> None:
         size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-        self.slices, self.chunks = 1 + size // SLICE, 1 + size // CHUNK
+        self.docs, self.size, self.slices = docs, size, 1 + size // SLICE
         mark = F.xxhash64("text")
-        chunk: Column = F.pmod(F.xxhash64("doc_id", mark), F.lit(self.chunks))
+        chunk: Column = F.pmod(F.xxhash64("doc_id", mark), F.lit(1 + size // CHUNK))
         self.texts = docs.select(chunk.alias("chunk"), mark.alias("mark"), "doc_id", "text").groupBy("chunk")
 
     def frequent(self, symbols: Callable[[object, str], np.ndarray], gram: int) -> Grams:
-        """Grams that occur about FREQUENT times or more.  A chunk reports those
-        with half its share of that, so few numbers reach the driver."""
-        least = max(OFTEN, FREQUENT // (2 * self.chunks))
+        """Grams that occur about FREQUENT times or more.  Texts are counted in
+        blocks where they lie; a block reports the grams that have half its share
+        of that, so few numbers are shuffled."""
+        size, limit, often, block = self.size, FREQUENT // 2, OFTEN, CHUNK
 
-        def count(key: tuple, table: pa.Table) -> pa.Table:
+        def counted(texts: list[tuple[object, str]]) -> pa.RecordBatch:
             def batches() -> Iterator[np.ndarray]:
-                held, size = [], 0
-                for doc_id, t in zip(table["doc_id"].to_pylist(), table["text"], strict=True):
-                    s = symbols(doc_id, t.as_py())
+                held, n = [], 0
+                for doc_id, text in texts:
+                    s = symbols(doc_id, text)
                     if len(s) >= gram:
                         held.append(grams(s, gram))
-                        size += len(held[-1])
-                    if size >= COUNTED:
+                        n += len(held[-1])
+                    if n >= COUNTED:
                         yield np.concatenate(held)
-                        held, size = [], 0
+                        held, n = [], 0
                 yield np.concatenate([np.empty(0, np.uint64), *held])
 
             # Grams are first counted by their low bits alone, which rules out nearly all.
-            low = np.uint64(4 * COUNTED - 1)
+            low, least = np.uint64(4 * COUNTED - 1), max(often, limit * sum(len(t) for _, t in texts) // max(1, size))
             about = sum(np.bincount((g & low).view(np.int64), minlength=4 * COUNTED) for g in batches())
-            likely = np.concatenate([g[about[g & low] >= least] for g in batches()])
-            found, n = np.unique(likely, return_counts=True)
-            return pa.table({"gram": pa.array(found[n >= least].view(np.int64)), "n": pa.array(n[n >= least].astype(np.int64))})
-
-        counts = self.texts.applyInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-        return Grams([r.gram for r in counts.where(F.col("n") >= FREQUENT // 2).collect()])
+            found, n = np.unique(np.concatenate([g[about[g & low] >= least] for g in batches()]), return_counts=True)
+            columns = [pa.array(found[n >= least].view(np.int64)), pa.array(n[n >= least].astype(np.int64))]
+            return pa.RecordBatch.from_arrays(columns, ["gram", "n"])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            texts, held = [], 0
+            for b in batches:
+                for doc_id, t in zip(b.column(0).to_pylist(), b.column(1), strict=True):
+                    texts.append((doc_id, t.as_py()))
+                    held += len(texts[-1][1])
+                    if held >= block:
+                        yield counted(texts)
+                        texts, held = [], 0
+            yield counted(texts)
+
+        counts = self.docs.select("doc_id", "text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+        return Grams([r.gram for r in counts.where(F.col("n") >= limit).collect()])
 
     def send(self, symbols: Callable[[object, str], np.ndarray], window: int, gram: int) -> DataFrame:
         """First round: the runs of each chunk's texts, whose ``symbols`` depend on doc_id and text."""
