@@ -1,19 +1,17 @@
 """Changes of the daily regional consumption, published as readings arrive.
 
-Spark's state holds the latest version of each reading.  A newer version takes
+Spark's state holds the versions of each meter's day.  A newer version takes
 its predecessor's consumption off the total and adds its own, so a batch costs
-as much as the rows that arrive in it, not as the days that they touch.
+as much as the meters' days that arrive in it, not as the whole days that they
+touch.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridmetry.functions import calendar as cal
 from gridmetry.functions import exact
@@ -22,24 +20,26 @@ from gridmetry.session import path_exists
 from gridmetry.streaming.jobs import readings_stream, run_to_end
 
 CHANGES = "arrival_date date, date date, region string, change bigint"
-#: One meter's day: for each reading its time of day, arrival, region and counted consumption.
-HELD = "time array<bigint>, received array<bigint>, region array<string>, units array<bigint>"
-
-
-def apply_versions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take new versions of one meter's day in order of arrival; give the change
-    of each region's total by arrival date."""
-    held = {t: tuple(rest) for t, *rest in zip(*state.get)} if state.exists else {}
-    changes: dict[tuple, int] = {}
-    for row in pd.concat(batches).sort_values("received").itertuples():
-        region, old = (None if pd.isna(row.region) else row.region), held.get(row.time)
-        if old and old[0] >= row.received:
-            continue
-        for where, change in ((region, row.units), *([(old[1], -old[2])] if old else [])):
-            changes[row.arrival_date, where] = changes.get((row.arrival_date, where), 0) + int(change)
-        held[row.time] = (int(row.received), region, int(row.units))
-    state.update((list(map(int, held)), *map(list, zip(*held.values()))))
-    yield pd.DataFrame([(arrived, key[1], region, n) for (arrived, region), n in changes.items() if n], columns=["arrival_date", "date", "region", "change"])
+
+
+def version_changes(versions: DataFrame) -> DataFrame:
+    """What the versions marked ``is_new`` change, by arrival date, date and region.
+
+    ``versions`` holds all versions of the readings concerned.  Copies change
+    nothing, nor does a new version that is older than one known before.
+    """
+    reading = Window.partitionBy("meter_id", "timestamp").orderBy("received_at", "is_new")
+    known = F.max(F.when(~F.col("is_new"), F.col("received_at")))
+    ranked = versions.select(
+        "*",
+        known.over(reading.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("known"),
+        F.lag(F.struct("received_at", "region", "units")).over(reading).alias("old"),
+    )
+    latest = ranked.where("is_new and (known is null or received_at > known) and (old is null or received_at > old.received_at)")
+    gone = F.struct(F.col("old.region").alias("region"), (-F.col("old.units")).alias("change"))
+    both = F.array(F.struct("region", F.col("units").alias("change")), F.when(F.col("old").isNotNull(), gone))
+    changes = latest.select(cal.date_of("received_at").alias("arrival_date"), cal.date_of("timestamp").alias("date"), F.inline(both))
+    return changes.where("change <> 0").groupBy("arrival_date", "date", "region").agg(F.sum("change").alias("change"))
 
 
 def consumption_changes_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
@@ -50,24 +50,23 @@ def consumption_changes_stream(spark: SparkSession, source: str, root: str, max_
     the one held is passed over.  Each batch writes a folder of its own, which a
     replay replaces, so a restart loses and repeats nothing.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     counted = F.when(F.col("fault_flag") == FLAG_GOOD, exact.units("consumption_kwh"))
-    rows = readings_stream(spark, source, max_files_per_trigger).select(
-        "meter_id",
-        cal.date_of("timestamp").alias("date"),
-        cal.micros_between(epoch, "timestamp").alias("time"),
-        cal.micros_between(epoch, "received_at").alias("received"),
-        cal.date_of("received_at").alias("arrival_date"),
-        "region",
-        F.coalesce(counted, F.lit(0)).alias("units"),
+    # Within a batch the current time is one value, which a replay keeps: it tells the batch's own rows from those held.
+    version = F.struct("timestamp", "received_at", "region", F.coalesce(counted, F.lit(0)).alias("units"), F.current_timestamp().alias("taken"))
+    held = (
+        readings_stream(spark, source, max_files_per_trigger)
+        .select("meter_id", cal.date_of("timestamp").alias("date"), version.alias("version"))
+        .groupBy("meter_id", "date")
+        .agg(F.collect_list("version").alias("versions"))
+        .select("meter_id", "versions", F.current_timestamp().alias("now"))
     )
-    changes = rows.groupBy("meter_id", "date").applyInPandasWithState(apply_versions, CHANGES, HELD, "append", GroupStateTimeout.NoTimeout)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("arrival_date", "date", "region").agg(F.sum("change").alias("change"))
+        versions = batch.select("meter_id", "now", F.inline("versions")).withColumn("is_new", F.col("taken") == F.col("now"))
+        sums = version_changes(versions)
         sums.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch_id={int(batch_id)}"))
 
-    run_to_end(changes.writeStream.outputMode("append").foreachBatch(publish), root, spark.sparkContext.defaultParallelism)
+    run_to_end(held.writeStream.outputMode("update").foreachBatch(publish), root, spark.sparkContext.defaultParallelism, state_on_disk=True)
 
 
 def consumption_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,9 @@ from gridmetry.streaming.tables import apply_batch, read_maintained
 
 log = logging.getLogger(__name__)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 ARRIVALS_SCHEMA = T.StructType(
     [
         T.StructField("arrival_date", T.DateType()),
@@ -42,18 +45,22 @@ def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def run_to_end(writer: DataStreamWriter, root: str, state_partitions: int | None = None) -> None:
+def run_to_end(writer: DataStreamWriter, root: str, state_partitions: int | None = None, state_on_disk: bool = False) -> None:
     """Process everything that has arrived, with progress kept under ``root``; a failure is raised.
 
-    ``state_partitions`` sets how many parts Spark's state has from the first start on.
+    ``state_partitions`` sets how many parts Spark's state has from the first start on,
+    ``state_on_disk`` keeps a state that may outgrow the executors' memory in RocksDB.
     """
-    spark, key = SparkSession.active(), "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, state_partitions or before)  # a query takes a copy of the settings when it starts
+    spark = SparkSession.active()
+    settings = {"spark.sql.shuffle.partitions": state_partitions, STATE_STORE: ROCKSDB if state_on_disk else None}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value or before[key])  # a query takes a copy of the settings when it starts
     try:
         query = writer.option("checkpointLocation", os.path.join(root, "_checkpoint")).trigger(availableNow=True).start()
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     query.awaitTermination()
     for p in query.recentProgress:
         log.info("stream batch %s: %s rows, %s", p["batchId"], p["numInputRows"], p["durationMs"])

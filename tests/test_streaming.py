@@ -162,6 +162,24 @@ def test_consumption_changes_resume_and_add_up(spark, scratch):
     assert [(str(r.arrival_date), r.change_kwh) for r in got if r.region is None] == [("2025-01-03", 4.0)]
 
 
+def test_consumption_changes_hold_versions_on_disk_and_count_copies_once(spark, scratch):
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "changes")
+    first = ("2025-01-01 10:00:00", "K-101", "Ardmere", 1.0, 0, "2025-01-02 01:00:00")
+    moved = ("2025-01-01 10:00:00", "K-101", "Wrenfold", 3.0, 0, "2025-01-04 01:00:00")
+    same_time = ("2025-01-01 11:00:00", "K-101", "Ardmere", 5.0, 0, "2025-01-02 01:00:00")
+    for i, rows in enumerate([[first, first], [first, same_time, moved, moved], [moved]]):
+        _write_file(spark, feed, i, rows)
+        changes.consumption_changes_stream(spark, os.path.join(feed, "*"), root)
+    got = changes.consumption_changes(spark, root).collect()
+    assert sorted((str(r.arrival_date), r.region, r.change_kwh) for r in got) == [
+        ("2025-01-02", "Ardmere", 6.0),
+        ("2025-01-04", "Ardmere", -1.0),
+        ("2025-01-04", "Wrenfold", 3.0),
+    ]
+    state = [f for _, _, files in os.walk(os.path.join(root, "_checkpoint", "state")) for f in files]
+    assert any(f.endswith(".zip") for f in state)
+
+
 def test_silences_are_seen_while_they_last(spark, scratch):
     def messages(*days):
         return [("2025-01-01 10:00:00", m, "r", 1.0, 0, f"2025-01-{d:02d} 01:00:00") for m, d in days]
